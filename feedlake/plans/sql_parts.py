@@ -48,11 +48,25 @@ CAST_SELECT = f"""SELECT event_uid, {ts_sql('event_ts')} AS event_ts, {ts_sql('i
   league, game_id, team_id, player_id, market, {odds_sql('odds')} AS odds, model_version,
   source_topic, source_partition, source_offset"""
 
-NORMALIZED = f"""SELECT event_uid, event_ts, ingest_ts, lower(league) AS league, game_id, team_id, player_id,
-  lower(market) AS market, odds, model_version, source_topic, source_partition, source_offset
-FROM ({CAST_SELECT} FROM bronze_updates) c
+def normalized_sql(source: str = "bronze_updates", extra: str = "") -> str:
+    """Normalized records of the raw rows of ``source`` (a table name or a parenthesized query).
+
+    ``extra`` names raw columns to carry along after the record columns.
+    """
+    carry = f", {extra}" if extra else ""
+    return f"""SELECT event_uid, event_ts, ingest_ts, lower(league) AS league, game_id, team_id, player_id,
+  lower(market) AS market, odds, model_version, source_topic, source_partition, source_offset{carry}
+FROM ({CAST_SELECT}{carry} FROM {source}) c
 WHERE event_uid IS NOT NULL AND event_ts IS NOT NULL AND odds IS NOT NULL"""
 
+
+NORMALIZED = normalized_sql()
+
+# silver_prior with its zoned timestamps as naive UTC values.
+SILVER_PRIOR = """SELECT event_uid, make_timestamp(epoch_us(event_ts)) AS event_ts,
+  make_timestamp(epoch_us(ingest_ts)) AS ingest_ts, league, game_id, team_id, player_id, market, odds,
+  model_version, source_topic, source_partition, source_offset, dt FROM silver_prior"""
+
 LATEST_ORDER_SQL = (
     "event_ts DESC NULLS LAST, ingest_ts DESC NULLS LAST, source_offset DESC NULLS LAST, odds DESC NULLS LAST, "
     "model_version DESC NULLS LAST, source_topic DESC NULLS LAST, source_partition DESC NULLS LAST, "
@@ -72,3 +86,8 @@ CURATED = latest_sql(NORMALIZED)
 
 def utc_date_sql(ts: str) -> str:
     return f"strftime({ts}, '%Y-%m-%d')"
+
+
+def dated_latest_sql(source: str) -> str:
+    """Latest revision per uid over ``source`` (record columns), with its UTC date."""
+    return f"SELECT *, {utc_date_sql('event_ts')} AS dt FROM ({latest_sql(source)}) w"
