@@ -38,14 +38,15 @@ def _typed(df: DataFrame, field: T.StructField) -> Column:
     return F.col(field.name).try_cast(field.dataType)
 
 
-def cast_columns(df: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+def cast_columns(df: DataFrame, schema: T.StructType = RECORD_SCHEMA, carry: Sequence[str] = ()) -> DataFrame:
     """Project the schema's columns in order with their types, dropping all others.
 
     Unparseable values become null instead of failing (ANSI-safe ``try_cast``);
-    absent columns become typed nulls.
+    absent columns become typed nulls.  ``carry`` names input columns to keep,
+    unchanged, after the schema's columns.
     """
     df = fill_missing(df, schema)
-    return df.select(*[_typed(df, f).alias(f.name) for f in schema.fields])
+    return df.select(*[_typed(df, f).alias(f.name) for f in schema.fields], *carry)
 
 
 def coerce_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS, epoch_unit: str = "auto") -> DataFrame:
@@ -94,12 +95,14 @@ def normalize(
     schema: T.StructType = RECORD_SCHEMA,
     required: Sequence[str] = REQUIRED_COLUMNS,
     trim: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Typed, labelled and complete records: fill, cast, clean labels, drop incomplete.
 
-    Compiles to one projection and one filter over the scan.
+    Compiles to one projection and one filter over the scan.  ``carry`` keeps
+    extra input columns (such as ``landed_at``) after the record columns.
     """
-    return drop_incomplete(clean_labels(cast_columns(df, schema), trim=trim), required)
+    return drop_incomplete(clean_labels(cast_columns(df, schema, carry), trim=trim), required)
 
 
 def conform_legacy(df: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.time import seconds_between
@@ -64,17 +64,20 @@ def latency_report(df: DataFrame, by: Sequence[str] = ("league",), slo_s: float
     """Exact P50 and P99 latency per group against the latency target.
 
     ``pX`` is the least latency with at least X% of the group's rows at or
-    below it (``percentile_disc``).  Exact percentiles sort each group's
-    latencies; use ``latency_quantiles`` for very large groups.
+    below it (see ``exact_percentiles``, which never gathers a group in one
+    task).  Use ``latency_quantiles`` for cheaper approximate dashboards.
     """
     lat = with_latency(df)
-    return lat.groupBy(*by).agg(
+    stats = lat.groupBy(*by).agg(
         F.count(F.lit(1)).alias("updates"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").alias("p50_s"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY latency)").alias("p99_s"),
         F.max("latency").alias("max_s"),
         F.avg((F.col("latency") > F.lit(slo_s)).cast("double")).alias("share_over_slo"),
-    ).withColumn("slo_breach", F.col("p99_s") > F.lit(slo_s))
+    )
+    pct = exact_percentiles(lat, by, "latency", (50, 99))
+    return stats.join(pct, list(by)).select(
+        *by, "updates", F.col("p50").alias("p50_s"), F.col("p99").alias("p99_s"), "max_s", "share_over_slo",
+        (F.col("p99") > F.lit(slo_s)).alias("slo_breach"),
+    )
 
 
 def latency_quantiles(df: DataFrame, by: Sequence[str], accuracy: int = 10000) -> DataFrame:
@@ -88,3 +91,47 @@ def latency_quantiles(df: DataFrame, by: Sequence[str], accuracy: int = 10000) -
     return lat.groupBy(*by).agg(F.count(F.lit(1)).alias("updates"), q.alias("q")).select(
         *by, "updates", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), F.col("q")[2].alias("p99_s")
     )
+
+
+def exact_percentiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    bucket_width: float = 0.001,
+) -> DataFrame:
+    """Exact percentiles per group without gathering a group's values in one task.
+
+    ``pX`` is the least value with at least X% of the group's rows at or below
+    it: the r-th smallest with ``r = ceil(X * n / 100)``.  Pass one counts rows
+    per (group, value bucket) -- a partial aggregate, so a hot group costs one
+    counter per bucket -- and finds, by running sums over the buckets, the
+    bucket holding each target rank.  Pass two reads only the rows of those
+    buckets, counts them per distinct value, and picks the exact value.  The
+    result has one row per group with a column ``p<X>`` per percent.
+    """
+    keys = list(by)
+    bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
+    hist = df.groupBy(*keys, bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    running = hist.withColumns(
+        {
+            "cum": F.sum("n").over(Window.partitionBy(*keys).orderBy("bucket")),
+            "total": F.sum("n").over(Window.partitionBy(*keys)),
+        }
+    )
+    pct = F.explode(F.array(*[F.lit(int(p)) for p in percents])).alias("pct")
+    ranked = running.select("*", pct).withColumn(
+        "rank", F.expr("(pct * total + 99) div 100")
+    )
+    targets = ranked.where((F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("n") < F.col("rank"))).select(
+        *keys, "bucket", "pct", (F.col("rank") - (F.col("cum") - F.col("n"))).alias("rank_in_bucket")
+    )
+    rows = df.select(*keys, F.col(value), bucket.alias("bucket")).join(targets, [*keys, "bucket"])
+    per_value = rows.groupBy(*keys, "pct", "rank_in_bucket", value).agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*keys, "pct").orderBy(value)
+    picked = per_value.withColumn("cum", F.sum("c").over(w)).where(
+        (F.col("cum") >= F.col("rank_in_bucket")) & (F.col("cum") - F.col("c") < F.col("rank_in_bucket"))
+    )
+    return picked.groupBy(*keys).pivot("pct", [int(p) for p in percents]).agg(F.first(value)).select(
+        *keys, *[F.col(str(int(p))).alias(f"p{int(p)}") for p in percents]
+    )
