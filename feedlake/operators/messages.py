@@ -149,12 +149,13 @@ def decode_records(
     )
 
 
-def update_records(decoded: DataFrame) -> DataFrame:
+def update_records(decoded: DataFrame, keep: Sequence[str] = ("timestamp",)) -> DataFrame:
     """Good decoded updates as typed 13-column records, lineage filled from the envelope.
 
     Epoch-millisecond times become timestamps; ``source_topic``,
     ``source_partition`` and ``source_offset`` fall back to the envelope's
-    topic, partition and offset when the payload leaves them null.
+    topic, partition and offset when the payload leaves them null.  ``keep``
+    names envelope columns to carry after the record columns.
     """
     p = "payload."
     good = decoded.where(F.col("payload").isNotNull())
@@ -166,7 +167,7 @@ def update_records(decoded: DataFrame) -> DataFrame:
         F.coalesce(F.col(p + "source_topic"), F.col("topic")).alias("source_topic"),
         F.coalesce(F.col(p + "source_partition").cast("int"), F.col("partition")).alias("source_partition"),
         F.coalesce(F.col(p + "source_offset"), F.col("offset")).alias("source_offset"),
-        *[c for c in decoded.columns if c in ("timestamp",)],
+        *[F.col(c) for c in keep],
     )
 
 
