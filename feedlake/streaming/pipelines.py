@@ -287,3 +287,110 @@ def enrich_static(
     )
     writer = out.writeStream.format("parquet").option("path", sink_root)
     return sinks.run(writer, checkpoint, trigger)
+
+
+def vendor_updates(stream: DataFrame) -> DataFrame:
+    """Good vendor events (league topics, no error, not tombstones) as typed columns."""
+    vendor = msg.select_topics(stream, msg.VENDOR_TOPIC_PATTERN)
+    decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
+    v = msg.json_value("value")
+    good = decoded.where(F.col("payload").isNotNull())
+    from feedlake.functions.time import parse_timestamp
+
+    return good.select(
+        F.col("payload.event_id").alias("event_id"),
+        F.lower("payload.league").alias("league"),
+        F.col("payload.game_id").alias("game_id"),
+        F.col("payload.team_id").alias("team_id"),
+        F.col("payload.player_id").alias("player_id"),
+        F.col("payload.event_type").alias("event_type"),
+        parse_timestamp(F.col("payload.occurred_at")).alias("occurred_at"),
+        F.lower(F.try_variant_get(v, "$.stats.market_hint", "string")).alias("market"),
+        F.try_variant_get(v, "$.stats.value", "double").alias("stat_value"),
+        F.col("payload.model_version").alias("model_version"),
+        F.col("timestamp"),
+        F.col("topic").alias("vendor_topic"),
+        F.col("partition").alias("vendor_partition"),
+        F.col("offset").alias("vendor_offset"),
+    )
+
+
+def enrich_and_price(
+    events: DataFrame,
+    games: DataFrame,
+    teams: DataFrame,
+    players: DataFrame,
+    price: Column,
+) -> DataFrame:
+    """Vendor events enriched with game, team and roster data, priced by ``price``.
+
+    All joins are left joins against static reference tables on unique keys
+    (the roster by player with its validity range), so each event stays one
+    row.  ``price`` is any Column over the enriched columns giving American
+    odds; rows it leaves null are unpriced.
+    """
+    g = games.select(
+        "game_id", "home_team_id", "away_team_id", "scheduled_start", F.col("status").alias("game_status")
+    )
+    t = teams.select("team_id", F.col("city").alias("team_city"), F.col("name").alias("team_name"))
+    roster = players.dropDuplicates(["player_id", "valid_from"]).select(
+        F.col("player_id").alias("r_player"), F.col("team_id").alias("roster_team_id"),
+        F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"),
+    )
+    enriched = events.join(g, "game_id", "left").join(t, "team_id", "left")
+    in_range = (
+        (enriched["player_id"] == roster["r_player"])
+        & (roster["r_from"] <= enriched["occurred_at"])
+        & (roster["r_to"].isNull() | (enriched["occurred_at"] < roster["r_to"]))
+    )
+    with_roster = enriched.join(roster, in_range, "left").drop("r_player", "r_from", "r_to")
+    return with_roster.withColumn("odds", price)
+
+
+def internal_envelopes(priced: DataFrame) -> DataFrame:
+    """Priced events as internal odds-topic envelopes, keyed by game, with headers.
+
+    Priced rows go to ``odds.updates.internal.<league>``; unpriced ones to the
+    internal dead-letter topic with error 'unpriced'.
+    """
+    record = F.struct(
+        F.concat(F.lit("ve-"), F.col("event_id").cast("string")).alias("event_uid"),
+        F.unix_millis("occurred_at").alias("event_ts"),
+        F.unix_millis("timestamp").alias("ingest_ts"),
+        "league", "game_id", "team_id", "player_id", "market", "odds", "model_version",
+        F.lit(None).cast("string").alias("source_topic"),
+        F.lit(None).cast("int").alias("source_partition"),
+        F.lit(None).cast("long").alias("source_offset"),
+    )
+    priced_ok = F.col("odds").isNotNull() & F.col("league").isNotNull()
+    fields = ("league", "game_id", "player_id", "model_version")
+    headers = F.filter(
+        F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).cast("binary").alias("value")) for n in fields]),
+        lambda h: h["value"].isNotNull(),
+    )
+    return priced.select(
+        F.col("game_id").cast("binary").alias("key"),
+        F.to_json(record).cast("binary").alias("value"),
+        F.when(priced_ok, F.concat(F.lit("odds.updates.internal."), F.col("league")))
+        .otherwise(F.lit("odds.updates.internal.dlq")).alias("topic"),
+        headers.alias("headers"),
+        F.when(~priced_ok, F.lit("unpriced")).alias("error"),
+        "vendor_topic", "vendor_partition", "vendor_offset",
+        "home_team_id", "away_team_id", "scheduled_start", "game_status", "team_city", "team_name", "roster_team_id",
+    )
+
+
+def enrich_and_publish(
+    stream: DataFrame,
+    games: DataFrame,
+    teams: DataFrame,
+    players: DataFrame,
+    price: Column,
+    sink_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Raw vendor events to internal odds updates, published per league as a file-backed topic sink."""
+    out = internal_envelopes(enrich_and_price(vendor_updates(stream), games, teams, players, price))
+    writer = out.writeStream.format("parquet").option("path", sink_root).partitionBy("topic")
+    return sinks.run(writer, checkpoint, trigger)
