@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of stored test tables."""
+"""Shared fixtures: one local Spark session and the folders of stored test tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ def spark():
         .appName("feedlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", work)
         .config("spark.driver.memory", "4g")
@@ -46,3 +47,16 @@ def sf001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def sf01(data_dir) -> str:
     return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    path = f"{data_dir}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no table copy with odd rows")
+    return path
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
