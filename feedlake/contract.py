@@ -143,3 +143,83 @@ PUBLIC_DLQ_TOPIC = "odds.updates.public.dlq"
 VENDOR_TOPIC_PREFIX = "vendor.raw.events."
 RAW_TOPIC_PREFIX = "raw.events."
 RAW_DLQ_TOPIC = "raw.events.dlq"
+
+# Stored tables of the feed, declared so that reads need no schema inference.
+LEGACY_SCHEMA = T.StructType(
+    [
+        T.StructField("event_uid", T.StringType()),
+        T.StructField("event_ts", T.LongType()),
+        T.StructField("ingest_ts", T.LongType()),
+        T.StructField("league", T.StringType()),
+        T.StructField("game_id", T.StringType()),
+        T.StructField("player_id", T.StringType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("odds", T.DoubleType()),
+        T.StructField("source_topic", T.StringType()),
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
+        T.StructField("dt", T.StringType()),
+        T.StructField("hour", T.StringType()),
+    ]
+)
+
+COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("consumer_group", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+GAMES_SCHEMA = T.StructType(
+    [
+        T.StructField("game_id", T.StringType()),
+        T.StructField("league", T.StringType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("home_team_id", T.StringType()),
+        T.StructField("away_team_id", T.StringType()),
+        T.StructField("scheduled_start", T.TimestampType()),
+        T.StructField("venue", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
+TEAMS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("team_id", "league", "city", "name", "abbreviation", "conference")]
+)
+
+PLAYERS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("player_id", "team_id", "league", "full_name", "position")]
+    + [
+        T.StructField("jersey", T.IntegerType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
+SETTLEMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("settlement_id", T.LongType()),
+        T.StructField("game_id", T.StringType()),
+        T.StructField("player_id", T.StringType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("result", T.StringType()),
+        T.StructField("settled_at", T.TimestampType()),
+    ]
+)
+
+TABLE_SCHEMAS = {
+    "bronze_updates": BRONZE_SCHEMA,
+    "bronze_legacy": LEGACY_SCHEMA,
+    "silver_prior": SILVER_SCHEMA,
+    "odds_messages": ENVELOPE_SCHEMA,
+    "vendor_messages": ENVELOPE_SCHEMA,
+    "offset_commits": COMMITS_SCHEMA,
+    "games": GAMES_SCHEMA,
+    "teams": TEAMS_SCHEMA,
+    "players": PLAYERS_SCHEMA,
+    "settlements": SETTLEMENTS_SCHEMA,
+}

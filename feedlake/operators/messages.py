@@ -134,18 +134,40 @@ def decode_records(
     'missing_required'.  A null value is a tombstone, not an error.  ``payload``
     is null when either is set.  Unknown fields are ignored; text is kept as
     given.
+
+    The work is staged in three projections -- parse once, read each field's
+    JSON type and typed value once, then judge -- so no expression is
+    evaluated twice per row.
     """
     value = F.col(value_col)
     parsed = df.withColumn(_PARSED, json_value(value))
     v = F.col(_PARSED)
-    err = decode_error(v, value, fields, required)
-    payload = F.struct(*[_field_value(v, n, k).alias(n) for n, k in fields.items()])
+    names = list(fields)
+    probed = parsed.select(
+        "*",
+        F.schema_of_variant(v).startswith("OBJECT").alias("__obj"),
+        F.array(*[_field_type(v, n) for n in names]).alias("__types"),
+        F.struct(*[_field_value(v, n, k).alias(n) for n, k in fields.items()]).alias("__values"),
+    )
+    types_ok = F.lit(True)
+    for i, (name, kind) in enumerate(fields.items()):
+        types_ok = types_ok & _kind_ok(F.col("__types")[i], kind)
+    present = F.lit(True)
+    for name in required:
+        present = present & F.col(f"__values.{name}").isNotNull()
     tomb = value.isNull()
-    return parsed.select(
+    err = (
+        F.when(tomb, F.lit(None).cast("string"))
+        .when(v.isNull() | ~F.col("__obj"), F.lit(MALFORMED))
+        .when(~types_ok, F.lit(TYPE_MISMATCH))
+        .when(~present, F.lit(MISSING_REQUIRED))
+    )
+    judged = probed.select("*", tomb.alias("tombstone"), err.alias("error"))
+    return judged.select(
         *df.columns,
-        tomb.alias("tombstone"),
-        err.alias("error"),
-        F.when(~tomb & err.isNull(), payload).alias("payload"),
+        "tombstone",
+        "error",
+        F.when(~F.col("tombstone") & F.col("error").isNull(), F.col("__values")).alias("payload"),
     )
 
 

@@ -51,16 +51,23 @@ def land_bronze(
     checkpoint_root: str,
     trigger: dict | None = None,
     records_per_file: int = BRONZE_RECORDS_PER_FILE,
+    salt_buckets: int = 1,
 ) -> list[StreamingQuery]:
     """Land good updates as Parquet under league, UTC date and hour of the envelope time.
 
     Tombstones are skipped; undecodable messages go to a dead-letter folder.
     Both sinks are file sinks with their own commit logs, so a restart neither
     loses nor repeats rows.  Files close at ``records_per_file`` records or at
-    each trigger.
+    each trigger.  Rows are clustered by their landing partition so that each
+    folder is written by one task; ``salt_buckets`` > 1 spreads a hot
+    partition over that many tasks (and files).
     """
     good, dead = internal_updates(msg.drop_tombstones(stream))
     landed = good.select(*RECORD_COLUMNS, utc_date("timestamp").alias("dt"), utc_hour("timestamp").alias("hour"))
+    cluster = [F.col("league"), F.col("dt"), F.col("hour")]
+    if salt_buckets > 1:
+        cluster.append(F.pmod(F.xxhash64("event_uid", "source_offset"), F.lit(salt_buckets)))
+    landed = landed.repartition(*cluster)
     bronze_writer = (
         landed.writeStream.format("parquet")
         .option("path", bronze_root)
