@@ -163,12 +163,17 @@ def decode_records(
         .when(~present, F.lit(MISSING_REQUIRED))
     )
     judged = probed.select("*", tomb.alias("tombstone"), err.alias("error"))
-    return judged.select(
-        *df.columns,
-        "tombstone",
-        "error",
+    outcome = F.struct(
+        F.col("tombstone").alias("tombstone"),
+        F.col("error").alias("error"),
         F.when(~F.col("tombstone") & F.col("error").isNull(), F.col("__values")).alias("payload"),
     )
+    # The decoded columns come out of a one-row generator.  Catalyst pushes
+    # filters through projections by copying their expressions, which would
+    # re-parse the JSON once per field inside the filter; it cannot push a
+    # filter on generated columns below the generator, so the parse stays
+    # single.  Filters on envelope columns still reach the scan.
+    return judged.select(*df.columns, F.inline(F.array(outcome)))
 
 
 def update_records(decoded: DataFrame, keep: Sequence[str] = ("timestamp",)) -> DataFrame:
