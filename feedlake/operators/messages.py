@@ -259,35 +259,50 @@ def add_headers(df: DataFrame, fields: Sequence[str], value_col: str = "value")
     return df.withColumn("headers", F.concat(existing, F.coalesce(extra, F.array().cast(df.schema["headers"].dataType))))
 
 
+def _object_map(text: Column) -> Column:
+    return F.from_json(text, "map<string,variant>")
+
+
 def strip_fields(df: DataFrame, names: Sequence[str] = INTERNAL_FIELDS, value_col: str = "value") -> DataFrame:
     """Remove top-level fields from JSON-object values; absent names are ignored.
 
     Adds ``fields`` (sorted remaining names) and ``public_value`` (the remaining
     object as JSON text).  Values that are null or not JSON objects give nulls.
     """
-    text = F.col(value_col).cast("string")
-    is_object = F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
-    as_map = F.from_json(text, "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, _v: ~k.isin(*names))
-    return df.withColumns(
-        {
-            "fields": F.when(is_object, F.sort_array(F.map_keys(kept))),
-            "public_value": F.when(is_object, F.to_json(kept)),
-        }
-    )
+    return publish_fields(df, drop=names, value_col=value_col)
 
 
 def allow_fields(df: DataFrame, allowed: Sequence[str], value_col: str = "value") -> DataFrame:
     """Keep only the allowed top-level fields of JSON-object values (a public-schema allow-list)."""
+    return publish_fields(df, keep=allowed, value_col=value_col)
+
+
+def publish_fields(
+    df: DataFrame,
+    drop: Sequence[str] = (),
+    keep: Sequence[str] | None = None,
+    value_col: str = "value",
+    is_object: Column | None = None,
+) -> DataFrame:
+    """Re-encode JSON-object values without the ``drop`` fields and, if given, only the ``keep`` fields.
+
+    Adds ``fields`` (sorted names of the published object) and ``public_value``
+    (its JSON text); both are null for values that are not JSON objects.
+    ``is_object`` may pass an already-known object test to avoid a re-parse.
+    """
     text = F.col(value_col).cast("string")
-    is_object = F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
-    kept = F.map_filter(F.from_json(text, "map<string,variant>"), lambda k, _v: k.isin(*allowed))
-    return df.withColumns(
-        {
-            "fields": F.when(is_object, F.sort_array(F.map_keys(kept))),
-            "public_value": F.when(is_object, F.to_json(kept)),
-        }
-    )
+    obj = is_object if is_object is not None else F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+
+    def wanted(k: Column) -> Column:
+        cond = ~k.isin(*drop) if drop else F.lit(True)
+        if keep is not None:
+            cond = cond & k.isin(*keep)
+        return cond
+
+    staged = df.withColumn("__kept", F.when(obj, F.map_filter(_object_map(text), lambda k, _v: wanted(k))))
+    return staged.withColumns(
+        {"fields": F.sort_array(F.map_keys("__kept")), "public_value": F.to_json("__kept")}
+    ).drop("__kept")
 
 
 def error_headers(df: DataFrame, stage: str) -> Column:

@@ -94,8 +94,8 @@ def publish_public(stream: DataFrame, sink_root: str, checkpoint: str, trigger:
     destination topic.
     """
     decoded = msg.decode_records(msg.select_topics(stream))
-    stripped = msg.strip_fields(decoded, INTERNAL_FIELDS).drop("fields", "public_value")
-    allowed = msg.allow_fields(stripped, RECORD_COLUMNS)
+    publishable = F.col("error").isNull() & ~F.col("tombstone")
+    allowed = msg.publish_fields(decoded, drop=INTERNAL_FIELDS, keep=RECORD_COLUMNS, is_object=publishable)
     good = F.col("error").isNull()
     out = allowed.select(
         F.col("topic").alias("source_topic"),
