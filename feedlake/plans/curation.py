@@ -44,6 +44,7 @@ def merge_latest(
     keys: Sequence[str] = UPDATE_KEY,
     order_by: Sequence[str] = LATEST_ORDER,
     partition_by: Sequence[str] = SILVER_PARTITIONS,
+    lookback_days: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` (typed records) into Silver and return Silver afterwards.
 
@@ -56,15 +57,28 @@ def merge_latest(
     4. Delete partitions the merge left empty (a key moved away from them).
 
     Merging the same batch again changes nothing, and merging a batch in parts
-    equals merging it at once.
+    equals merging it at once.  The rewrite reads only the touched partitions:
+    their list is small (one entry per partition folder) and becomes a static
+    partition filter, so the scan lists and opens nothing else.
+
+    ``lookback_days`` bounds the key lookup to Silver dates no older than that
+    many days before the batch's earliest date; it trades exactness for older
+    revisions (which would then leave a stale copy) against scanning the key
+    column of all of Silver.  The default looks at everything.
     """
     ensure_checkpoint_dir(spark)
     staged_batch = _with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).checkpoint()
     silver = lake.read_silver(spark, silver_root)
 
     batch_keys = staged_batch.select(*keys).distinct()
+    lookup = silver.select(*keys, *partition_by)
+    if lookback_days is not None and "dt" in partition_by:
+        first_day = staged_batch.select(F.min("dt")).first()[0]
+        if first_day is not None:
+            since = F.date_sub(F.lit(first_day).cast("date"), int(lookback_days)).cast("string")
+            lookup = lookup.where(F.col("dt") >= since)
     touched = (
-        silver.select(*keys, *partition_by)
+        lookup
         .join(batch_keys, list(keys), "left_semi")
         .select(*partition_by)
         .union(staged_batch.select(*partition_by))
@@ -75,8 +89,7 @@ def merge_latest(
     if not touched_parts:
         return silver
 
-    touched_df = spark.createDataFrame(touched_parts, ",".join(f"{c} string" for c in partition_by))
-    current = silver.join(F.broadcast(touched_df), list(partition_by), "left_semi")
+    current = silver.where(partition_predicate(partition_by, touched_parts))
     merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by).select(*SILVER_COLUMNS).checkpoint()
 
     lake.overwrite_partitions(merged, silver_root, partition_by)
@@ -87,6 +100,21 @@ def merge_latest(
     return lake.read_silver(spark, silver_root)
 
 
+def partition_predicate(partition_by: Sequence[str], parts: Sequence[tuple]):
+    """Static filter selecting exactly the listed partition value tuples (prunes folders)."""
+    cond = None
+    for values in parts:
+        one = None
+        for c, v in zip(partition_by, values):
+            term = F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
+            one = term if one is None else one & term
+        cond = one if cond is None else cond | one
+    firsts = sorted({p[-1] for p in parts if p[-1] is not None})
+    if firsts and all(p[-1] is not None for p in parts):
+        cond = F.col(partition_by[-1]).isin(*firsts) & cond
+    return cond if cond is not None else F.lit(False)
+
+
 def curate_window(bronze: DataFrame, start, end) -> DataFrame:
     """Normalize scanned rows, keep the latest per uid, clamp to ``[start, end)``, add dt."""
     winners = lt.keep_latest_by_uid(nz.normalize(bronze))
