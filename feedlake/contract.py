@@ -99,41 +99,6 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 
-# Payload of an internal odds-topic message: epoch-millisecond times, numeric odds.
-UPDATE_PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("event_uid", T.StringType()),
-        T.StructField("event_ts", T.LongType()),
-        T.StructField("ingest_ts", T.LongType()),
-        T.StructField("league", T.StringType()),
-        T.StructField("game_id", T.StringType()),
-        T.StructField("team_id", T.StringType()),
-        T.StructField("player_id", T.StringType()),
-        T.StructField("market", T.StringType()),
-        T.StructField("odds", T.DoubleType()),
-        T.StructField("model_version", T.StringType()),
-        T.StructField("source_topic", T.StringType()),
-        T.StructField("source_partition", T.IntegerType()),
-        T.StructField("source_offset", T.LongType()),
-    ]
-)
-
-# Payload of a vendor event.  ``stats`` is kept as raw JSON text.
-VENDOR_PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("league", T.StringType()),
-        T.StructField("game_id", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("occurred_at", T.StringType()),
-        T.StructField("team_id", T.StringType()),
-        T.StructField("player_id", T.StringType()),
-        T.StructField("period", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("model_version", T.StringType()),
-    ]
-)
-
 # Fields an internal update may carry that partners must never see.
 INTERNAL_FIELDS = ("internal_notes", "debug_fields", "pii_temp")
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.contract import (
@@ -22,11 +23,13 @@ from feedlake.contract import (
     RECORD_COLUMNS,
     VENDOR_TOPIC_PREFIX,
 )
-from feedlake.functions.time import utc_date, utc_hour
+from feedlake.functions.time import parse_timestamp, utc_date, utc_hour
 from feedlake.operators import messages as msg
+from feedlake.plans.curation import merge_latest
 from feedlake.streaming import sinks
 
-# Landed files close at this many records (the sink's rotation size).
+# Landed files close at this many records, or at each trigger (pass
+# BRONZE_TRIGGER to land continuously, closing files every 60 seconds).
 BRONZE_RECORDS_PER_FILE = 10_000
 BRONZE_TRIGGER = {"processingTime": "60 seconds"}
 
@@ -180,8 +183,6 @@ def merge_into_silver(
     The merge is idempotent, so a replayed micro-batch changes nothing, and the
     result does not depend on how the stream is cut into micro-batches.
     """
-    from feedlake.plans.curation import merge_latest
-
     good, _dead = internal_updates(stream)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -212,11 +213,20 @@ def latest_price_state(stream: DataFrame, state_root: str, checkpoint: str, trig
     return sinks.run(writer, checkpoint, trigger)
 
 
-def read_latest_price_state(spark: SparkSession, state_root: str) -> DataFrame:
-    schema = "game_id string, player_id string, market string, event_uid string, event_ts timestamp, odds double, model_version string, updates long"
-    from pyspark.sql import types as T
+PRICE_STATE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("game_id", "player_id", "market", "event_uid")]
+    + [
+        T.StructField("event_ts", T.TimestampType()),
+        T.StructField("odds", T.DoubleType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("updates", T.LongType()),
+    ]
+)
 
-    rows = sinks.read_batch_folders(spark, state_root, T._parse_datatype_string(schema))
+
+def read_latest_price_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current state: for every line, its row from the newest batch that touched it."""
+    rows = sinks.read_batch_folders(spark, state_root, PRICE_STATE_SCHEMA)
     packed = F.struct(*[c for c in ("event_uid", "event_ts", "odds", "model_version", "updates")])
     latest = rows.groupBy(*LINE).agg(F.max_by(packed, F.col(sinks.BATCH_COL)).alias("s"))
     return latest.select(*LINE, *[F.col(f"s.{c}").alias(c) for c in ("event_uid", "event_ts", "odds", "model_version", "updates")])
@@ -269,11 +279,8 @@ def hourly_counts(
     return sinks.run(writer, checkpoint, trigger)
 
 
-def read_latest_windows(spark: SparkSession, out_root: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def read_latest_windows(spark: SparkSession, out_root: str, st: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The newest emitted row per key from an update-mode batch-folder sink."""
-    from pyspark.sql import types as T
-
-    st = T._parse_datatype_string(schema)
     rows = sinks.read_batch_folders(spark, out_root, st)
     rest = [f.name for f in st.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(sinks.BATCH_COL)).alias("s"))
@@ -302,8 +309,6 @@ def vendor_updates(stream: DataFrame) -> DataFrame:
     decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
     v = msg.json_value("value")
     good = decoded.where(F.col("payload").isNotNull())
-    from feedlake.functions.time import parse_timestamp
-
     return good.select(
         F.col("payload.event_id").alias("event_id"),
         F.lower("payload.league").alias("league"),
