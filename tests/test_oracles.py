@@ -67,7 +67,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("records", "messaging", "reports"))]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize(("job", "sql"), ODD_CASES, ids=[fn.__name__ for fn, _ in ODD_CASES])
