@@ -33,7 +33,6 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 SILVER_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("dt", T.StringType())])
 SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
 SILVER_PARTITIONS = ["league", "dt"]
-BRONZE_PARTITIONS = ["league", "dt", "hour"]
 
 REQUIRED_COLUMNS = ("event_uid", "event_ts", "odds")
 

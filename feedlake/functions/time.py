@@ -83,13 +83,6 @@ def utc_hour(ts: Column | str) -> Column:
     return F.lpad(hours.cast("string"), 2, "0")
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """The timestamp floored to its UTC hour."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    hours = F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR))
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
-
-
 def partition_hour_start(dt: Column | str, hour: Column | str) -> Column:
     """Start instant of a landing partition given its 'yyyy-MM-dd' and 'HH' values."""
     d = F.col(dt) if isinstance(dt, str) else dt

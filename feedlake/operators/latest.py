@@ -69,22 +69,3 @@ def latest_state(
     if count_col:
         cols.append(F.col(count_col))
     return out.select(*cols)
-
-
-def first_and_last(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    carry: Sequence[str],
-) -> DataFrame:
-    """Per key, the first and the last row under ``order_by`` (ascending), as
-    ``first_<c>`` and ``last_<c>`` for each ``carry`` column, plus ``rows``.
-
-    One aggregate with ``min`` and ``max`` of a struct: no sort of whole groups.
-    """
-    packed = F.struct(*[F.col(c) for c in list(order_by) + [c for c in carry if c not in order_by]])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("__first"), F.max(packed).alias("__last"), F.count(F.lit(1)).alias("rows"))
-    cols = [F.col(k) for k in keys]
-    cols += [F.col(f"__first.{c}").alias(f"first_{c}") for c in carry]
-    cols += [F.col(f"__last.{c}").alias(f"last_{c}") for c in carry]
-    return out.select(*cols, "rows")

@@ -20,10 +20,6 @@ from feedlake.functions.time import utc_date
 LINE = list(LINE_KEY)
 
 
-def with_implied_probability(df: DataFrame, odds_col: str = "odds", out: str = "implied_prob") -> DataFrame:
-    return df.withColumn(out, implied_probability(odds_col))
-
-
 def line_movement(updates: DataFrame) -> DataFrame:
     """Each update with the previous price of its line and the change in price and probability.
 

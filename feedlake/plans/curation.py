@@ -155,9 +155,7 @@ def curate_day_rebuild(spark: SparkSession, bronze: DataFrame, silver_root: str,
     if not days:
         return lake.read_silver(spark, silver_root)
     landed = bronze.where(F.col("dt").isin(days))
-    ensure_checkpoint_dir(spark)
-    batch = curate_window(landed, start, end).checkpoint()
-    lake.overwrite_partitions(batch, silver_root)
+    lake.overwrite_partitions(curate_window(landed, start, end), silver_root)
     return lake.read_silver(spark, silver_root)
 
 

@@ -18,7 +18,6 @@ from feedlake.plans.sql_parts import (
     CAST_SELECT,
     CURATED,
     NORMALIZED,
-    RECORD_COLS,
     latest_sql,
     ts_sql,
     utc_date_sql,
@@ -175,7 +174,6 @@ CURATE_FRAME_SQL = f"""SELECT *, {utc_date_sql('event_ts')} AS dt FROM ({CURATED
 WHERE event_ts >= TIMESTAMP '2025-10-10 00:00:00' AND event_ts < TIMESTAMP '2025-10-11 00:00:00'"""
 
 __all__ = [
-    "RECORD_COLS",
     "add_time_partitions",
     "cast_columns",
     "clamp_window",

@@ -85,9 +85,11 @@ def overwrite_partitions(
 
     Dynamic partition overwrite stages the files and swaps the touched
     partitions at commit; every other partition is left as it was, and an empty
-    ``df`` writes nothing.
+    ``df`` writes nothing.  Rows are clustered by partition value with the
+    ``rebalance`` hint, so adaptive execution splits an oversized partition
+    over several tasks (and files) instead of one.
     """
-    clustered = df.repartition(*[F.col(c) for c in partition_by])
+    clustered = df.hint("rebalance", *partition_by)
     (
         _writer(clustered, partition_by, max_records_per_file)
         .mode("overwrite")
@@ -102,8 +104,8 @@ def write_table(
     partition_by: Sequence[str] = SILVER_PARTITIONS,
     max_records_per_file: int | None = None,
 ) -> None:
-    """Replace the whole table at ``root`` with ``df`` (a full rebuild)."""
-    clustered = df.repartition(*[F.col(c) for c in partition_by])
+    """Replace the whole table at ``root`` with ``df`` (a full rebuild), clustered as ``overwrite_partitions``."""
+    clustered = df.hint("rebalance", *partition_by)
     _writer(clustered, partition_by, max_records_per_file).mode("overwrite").parquet(root)
 
 
