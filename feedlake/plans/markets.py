@@ -110,7 +110,8 @@ def top_games_by_updates(spark: SparkSession, root: str, top: int = 10) -> DataF
     per_game = per_league.groupBy("game_id").agg(
         F.sum("n").alias("updates"), F.min(F.struct((-F.col("n")).alias("neg"), F.col("league"))).alias("m")
     )
-    total = cur.select(F.count(F.lit(1))).scalar()
+    # Summed from the per-game counts, so the subquery reuses their shuffle.
+    total = per_game.select(F.sum("updates")).scalar()
     best = per_game.orderBy(F.col("updates").desc(), F.col("game_id").asc()).limit(top)
     w = Window.orderBy(F.col("updates").desc(), F.col("game_id").asc())
     return best.select(
