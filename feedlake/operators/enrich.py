@@ -57,20 +57,27 @@ def roster_as_of(updates: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def orphans(updates: DataFrame, games: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
-    """Per (kind, league): updates whose game, team or player id the reference data lacks."""
-    parts = []
-    for kind, col, ref in (
-        ("game", "game_id", games.select("game_id")),
-        ("team", "team_id", teams.select("team_id")),
-        ("player", "player_id", players.select("player_id")),
-    ):
-        missing = updates.where(F.col(col).isNotNull()).join(ref, col, "left_anti")
-        parts.append(
-            missing.groupBy("league").agg(
-                F.count(F.lit(1)).alias("updates"), F.countDistinct(col).alias("distinct_ids")
-            ).select(F.lit(kind).alias("kind"), "league", "updates", "distinct_ids")
+    """Per (kind, league): updates whose game, team or player id the reference data lacks.
+
+    One pass over the updates: each update yields its non-null ids tagged by
+    kind, which are anti-joined against the tagged reference ids (small, so
+    the planner broadcasts them) and counted.
+    """
+    ids = F.explode(
+        F.array(
+            F.struct(F.lit("game").alias("kind"), F.col("game_id").alias("id")),
+            F.struct(F.lit("team").alias("kind"), F.col("team_id").alias("id")),
+            F.struct(F.lit("player").alias("kind"), F.col("player_id").alias("id")),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ).alias("ref")
+    tagged = updates.select("league", ids).select("league", "ref.kind", "ref.id").where(F.col("id").isNotNull())
+    known = (
+        games.select(F.lit("game").alias("kind"), F.col("game_id").alias("id"))
+        .unionByName(teams.select(F.lit("team").alias("kind"), F.col("team_id").alias("id")))
+        .unionByName(players.select(F.lit("player").alias("kind"), F.col("player_id").alias("id")))
+        .distinct()
+    )
+    missing = tagged.join(known, ["kind", "id"], "left_anti")
+    return missing.groupBy("kind", "league").agg(
+        F.count(F.lit(1)).alias("updates"), F.countDistinct("id").alias("distinct_ids")
+    )
