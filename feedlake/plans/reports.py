@@ -54,25 +54,30 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per landing day: rows failing each required-field rule, rows dropped, and exact copies."""
+    """Per landing day: rows failing each required-field rule, rows dropped, and exact copies.
+
+    One pass: identical raw rows are first counted together (a map-side
+    combined aggregate), the rules are judged once per distinct row, and the
+    weighted results are summed per day.
+    """
     raw = tables.bronze_updates(spark, root)
-    checks = raw.select(
+    distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    flags = distinct_rows.select(
         "dt",
+        "n",
         F.col("event_uid").isNull().cast("long").alias("bad_uid"),
         parse_timestamp(F.col("event_ts"), raw.schema["event_ts"].dataType).isNull().cast("long").alias("bad_event_ts"),
         parse_odds(F.col("odds"), raw.schema["odds"].dataType).isNull().cast("long").alias("bad_odds"),
     )
-    per_day = checks.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("bad_uid").alias("bad_uid"),
-        F.sum("bad_event_ts").alias("bad_event_ts"),
-        F.sum("bad_odds").alias("bad_odds"),
-        F.sum(F.greatest("bad_uid", "bad_event_ts", "bad_odds")).alias("dropped"),
-    )
-    copies = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n")).groupBy("dt").agg(
-        F.sum(F.col("n") - F.lit(1)).alias("copies")
+    n = F.col("n")
+    return flags.groupBy("dt").agg(
+        F.sum(n).alias("rows"),
+        F.sum(n * F.col("bad_uid")).alias("bad_uid"),
+        F.sum(n * F.col("bad_event_ts")).alias("bad_event_ts"),
+        F.sum(n * F.col("bad_odds")).alias("bad_odds"),
+        F.sum(n * F.greatest("bad_uid", "bad_event_ts", "bad_odds")).alias("dropped"),
+        F.sum(n - F.lit(1)).alias("copies"),
     )
-    return per_day.join(copies, "dt").select("dt", "rows", "bad_uid", "bad_event_ts", "bad_odds", "dropped", "copies")
 
 
 def quarantine(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
