@@ -115,6 +115,12 @@ def partition_predicate(partition_by: Sequence[str], parts: Sequence[tuple]):
     return cond if cond is not None else F.lit(False)
 
 
+def merge_landed_days(spark: SparkSession, bronze: DataFrame, silver_root: str, days: Sequence[str]) -> DataFrame:
+    """Merge every row landed on the given days into Silver, with no window clamp (late rows count)."""
+    batch = nz.normalize(bronze.where(F.col("dt").isin(list(days))))
+    return merge_latest(spark, batch, silver_root)
+
+
 def curate_window(bronze: DataFrame, start, end) -> DataFrame:
     """Normalize scanned rows, keep the latest per uid, clamp to ``[start, end)``, add dt."""
     winners = lt.keep_latest_by_uid(nz.normalize(bronze))
