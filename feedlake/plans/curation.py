@@ -100,19 +100,29 @@ def merge_latest(
     return lake.read_silver(spark, silver_root)
 
 
+_SEP = "\u0001"
+_NULL = "\u0000"
+
+
+def _partition_key(cols):
+    return F.concat_ws(_SEP, *[F.coalesce(F.col(c), F.lit(_NULL)) for c in cols])
+
+
 def partition_predicate(partition_by: Sequence[str], parts: Sequence[tuple]):
-    """Static filter selecting exactly the listed partition value tuples (prunes folders)."""
-    cond = None
-    for values in parts:
-        one = None
-        for c, v in zip(partition_by, values):
-            term = F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
-            one = term if one is None else one & term
-        cond = one if cond is None else cond | one
-    firsts = sorted({p[-1] for p in parts if p[-1] is not None})
-    if firsts and all(p[-1] is not None for p in parts):
-        cond = F.col(partition_by[-1]).isin(*firsts) & cond
-    return cond if cond is not None else F.lit(False)
+    """Static filter selecting exactly the listed partition value tuples.
+
+    It refers to partition columns only, so Spark evaluates it against folder
+    names and lists and opens nothing else.  The tuples become one set lookup,
+    which stays cheap to plan for thousands of partitions.
+    """
+    if not parts:
+        return F.lit(False)
+    keys = [_SEP.join(_NULL if v is None else str(v) for v in p) for p in parts]
+    cond = _partition_key(partition_by).isin(*keys)
+    last = sorted({p[-1] for p in parts if p[-1] is not None})
+    if last and all(p[-1] is not None for p in parts):
+        cond = F.col(partition_by[-1]).isin(*last) & cond
+    return cond
 
 
 def merge_landed_days(spark: SparkSession, bronze: DataFrame, silver_root: str, days: Sequence[str]) -> DataFrame:
@@ -188,7 +198,8 @@ def scan_window_job(spark: SparkSession, root: str, since: str = "hour-1", now:
     return lake.scan_window(tables.bronze_updates(spark, root), since, now)
 
 
-SCAN_WINDOW_SQL = "SELECT * FROM bronze_updates WHERE dt = '2025-10-21' AND hour = '13'"
+SCAN_WINDOW_SQL = """SELECT * REPLACE (make_timestamp(epoch_us(landed_at)) AS landed_at) FROM bronze_updates
+WHERE dt = '2025-10-21' AND hour = '13'"""
 
 
 def backfill_silver_full(spark: SparkSession, root: str) -> DataFrame:

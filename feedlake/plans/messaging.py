@@ -224,9 +224,11 @@ ROUTE_TOPICS_SQL = r"""SELECT topic, partition, "offset",
        THEN 'odds.updates.public.' || substr(topic, length('odds.updates.internal.') + 1) ELSE topic END AS out_topic
 FROM odds_messages"""
 
-DROP_TOMBSTONES_SQL = "SELECT * FROM odds_messages WHERE value IS NOT NULL"
+_MESSAGES = 'SELECT * REPLACE (make_timestamp(epoch_us("timestamp")) AS "timestamp") FROM odds_messages'
 
-READ_TOPICS_PATTERN_SQL = r"""SELECT * FROM odds_messages
+DROP_TOMBSTONES_SQL = f"SELECT * FROM ({_MESSAGES}) m WHERE value IS NOT NULL"
+
+READ_TOPICS_PATTERN_SQL = rf"""SELECT * FROM ({_MESSAGES}) m
 WHERE regexp_matches(topic, '^odds\.updates\.internal\.[^.]+$') AND NOT ends_with(topic, '.dlq')"""
 
 DEAD_LETTER_SUMMARY_SQL = f"""SELECT topic, error, count(*) AS messages, count(DISTINCT (partition, "offset")) AS distinct_offsets,
