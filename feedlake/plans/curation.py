@@ -67,7 +67,17 @@ def merge_latest(
     column of all of Silver.  The default looks at everything.
     """
     ensure_checkpoint_dir(spark)
-    staged_batch = _with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).checkpoint()
+    # The batch is read three times; keep it rather than recompute it.  It
+    # derives only from inputs this merge never writes, so a lost block is
+    # simply recomputed.
+    staged_batch = _with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).persist()
+    try:
+        return _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by, lookback_days)
+    finally:
+        staged_batch.unpersist()
+
+
+def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by, lookback_days) -> DataFrame:
     silver = lake.read_silver(spark, silver_root)
 
     batch_keys = staged_batch.select(*keys).distinct()
@@ -90,6 +100,8 @@ def merge_latest(
         return silver
 
     current = silver.where(partition_predicate(partition_by, touched_parts))
+    # Reliably checkpointed: the overwrite below replaces the very partitions
+    # this result was computed from, so it must never be recomputed from them.
     merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by).select(*SILVER_COLUMNS).checkpoint()
 
     lake.overwrite_partitions(merged, silver_root, partition_by)
