@@ -29,7 +29,7 @@ from feedlake.operators import normalize as nz
 from feedlake.plans.records import LEGACY_SQL
 from feedlake.plans.sql_parts import NORMALIZED, dated_latest_sql
 from feedlake.session import ensure_checkpoint_dir, run_dir
-from feedlake.sources import fs, lake, tables
+from feedlake.sources import lake, tables
 from feedlake.sources.windows import days_overlapping, resolve_window, to_utc
 
 
@@ -54,7 +54,8 @@ def merge_latest(
        Silver's key column; partition columns come from folder names).
     3. Re-select the latest revision per key over those partitions' rows and
        the batch, materialize it, and overwrite exactly those partitions.
-    4. Delete partitions the merge left empty (a key moved away from them).
+    4. Overwrite the partitions the merge left without rows (a key moved away
+       from them) with an empty result, so they hold no stale rows.
 
     Merging the same batch again changes nothing, and merging a batch in parts
     equals merging it at once.  The rewrite reads only the touched partitions:
@@ -106,9 +107,9 @@ def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by
 
     lake.overwrite_partitions(merged, silver_root, partition_by)
     kept = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
-    for part in touched_parts:
-        if part not in kept:
-            fs.delete_tree(spark, fs.partition_path(silver_root, list(partition_by), part))
+    emptied = [part for part in touched_parts if part not in kept]
+    if emptied:
+        lake.clear_partitions(spark, silver_root, partition_by, emptied, merged.schema)
     return lake.read_silver(spark, silver_root)
 
 

@@ -1,8 +1,7 @@
 """Small file-system actions through Hadoop's FileSystem API.
 
 They run on the Spark driver against the same storage the executors use (local
-disk, HDFS or an object store), and touch only partition folders that a job
-itself decided to replace.
+disk, HDFS or an object store) and only inspect it.
 """
 
 from __future__ import annotations
@@ -22,12 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this job created or is replacing."""
-    fs, p = _fs(spark, path)
-    return bool(fs.delete(p, True))
-
-
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Number of data files under ``path`` (recursively)."""
     fs, p = _fs(spark, path)

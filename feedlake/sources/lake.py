@@ -109,6 +109,25 @@ def write_table(
     _writer(clustered, partition_by, max_records_per_file).mode("overwrite").parquet(root)
 
 
+def clear_partitions(
+    spark: SparkSession,
+    root: str,
+    partition_by: Sequence[str],
+    parts: Sequence[tuple],
+    schema: T.StructType,
+) -> None:
+    """Replace each listed partition's content with no rows, through the Parquet writer.
+
+    Used when a merge moved every row out of a partition: an overwrite of that
+    partition with an empty result leaves it without rows, so readers of the
+    table no longer see it.
+    """
+    data = T.StructType([f for f in schema.fields if f.name not in set(partition_by)])
+    empty = spark.createDataFrame([], data)
+    for values in parts:
+        empty.write.mode("overwrite").parquet(fs.partition_path(root, list(partition_by), values))
+
+
 def compact(df: DataFrame, partition_by: Sequence[str] = SILVER_PARTITIONS, max_tasks: int | None = None) -> DataFrame:
     """Cluster rows by partition value so each partition is written by one task.
 
