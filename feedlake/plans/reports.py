@@ -87,7 +87,7 @@ def quarantine(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     equal the input row count.
     """
     _good, rejected = nz.split_rejected(raw)
-    rejected.repartition("dt").write.mode("overwrite").option("compression", "zstd").partitionBy("dt").parquet(out_root)
+    rejected.repartition("dt").write.option("compression", "zstd").partitionBy("dt").parquet(out_root)
     schema = rejected.schema
     return spark.read.schema(schema).option("basePath", out_root).parquet(out_root).select(*RAW_COLUMNS, "reason")
 

@@ -152,13 +152,13 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite a partitioned table with few, large files and exactly the same rows.
 
-    The compacted copy is written to ``staging_root`` first, then swapped in
-    partition by partition with dynamic overwrite, so a failure mid-way leaves
-    every partition readable.
+    The compacted copy is written to ``staging_root`` (a new folder) first,
+    then swapped in partition by partition with dynamic overwrite, so a failure
+    mid-way leaves every partition readable.
     """
     columns = [f.name for f in schema.fields]
     current = read_partitioned(spark, root, schema, columns)
-    _writer(compact(current, partition_by, max_tasks), partition_by, max_records_per_file).mode("overwrite").parquet(staging_root)
+    _writer(compact(current, partition_by, max_tasks), partition_by, max_records_per_file).parquet(staging_root)
     staged = read_partitioned(spark, staging_root, schema, columns)
     _writer(compact(staged, partition_by, max_tasks), partition_by, max_records_per_file).mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
