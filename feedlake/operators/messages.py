@@ -27,7 +27,7 @@ INTEGER = "integer"
 NUMBER = "number"
 OBJECT = "object"
 
-_SQL_TYPE = {STRING: "string", INTEGER: "bigint", NUMBER: "double", OBJECT: "string"}
+_SQL_TYPE = {STRING: "string", INTEGER: "bigint", NUMBER: "double", OBJECT: "variant"}
 
 # Fields of an internal odds update, with their JSON kinds (times are epoch ms).
 UPDATE_FIELDS: Mapping[str, str] = {
@@ -100,7 +100,8 @@ def _field_type(v: Column, name: str) -> Column:
 
 def _field_value(v: Column, name: str, kind: str) -> Column:
     if kind == OBJECT:
-        return F.try_variant_get(v, f"$.{name}", "string")
+        # Nested objects stay VARIANT, so readers can pick fields without re-parsing.
+        return F.try_variant_get(v, f"$.{name}", "variant")
     return F.try_variant_get(v, f"$.{name}", _SQL_TYPE[kind])
 
 

@@ -129,11 +129,11 @@ def ingest_vendor(stream: DataFrame, sink_root: str, checkpoint: str, trigger: d
     """
     vendor = msg.select_topics(stream, msg.VENDOR_TOPIC_PATTERN)
     decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
-    v = msg.json_value("value")
     good_row = F.col("payload").isNotNull()
     prefix = VENDOR_TOPIC_PREFIX.replace(".", r"\.")
     raw_topic = msg.route_topic("topic", rf"^{prefix}([^.]+)$", RAW_TOPIC_PREFIX + "$1")
-    added = {f"h_{n}": F.when(good_row, F.try_variant_get(v, f"$.{n}", "string")) for n in VENDOR_HEADERS}
+    # Header values come from the decoded payload (integers print as their digits).
+    added = {f"h_{n}": F.col(f"payload.{n}").cast("string") for n in VENDOR_HEADERS}
     header_array = F.concat(
         F.coalesce(F.col("headers"), F.array().cast(stream.schema["headers"].dataType)),
         F.filter(
@@ -307,7 +307,7 @@ def vendor_updates(stream: DataFrame) -> DataFrame:
     """Good vendor events (league topics, no error, not tombstones) as typed columns."""
     vendor = msg.select_topics(stream, msg.VENDOR_TOPIC_PATTERN)
     decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
-    v = msg.json_value("value")
+    stats = F.col("payload.stats")
     good = decoded.where(F.col("payload").isNotNull())
     return good.select(
         F.col("payload.event_id").alias("event_id"),
@@ -317,8 +317,8 @@ def vendor_updates(stream: DataFrame) -> DataFrame:
         F.col("payload.player_id").alias("player_id"),
         F.col("payload.event_type").alias("event_type"),
         parse_timestamp(F.col("payload.occurred_at")).alias("occurred_at"),
-        F.lower(F.try_variant_get(v, "$.stats.market_hint", "string")).alias("market"),
-        F.try_variant_get(v, "$.stats.value", "double").alias("stat_value"),
+        F.lower(F.try_variant_get(stats, "$.market_hint", "string")).alias("market"),
+        F.try_variant_get(stats, "$.value", "double").alias("stat_value"),
         F.col("payload.model_version").alias("model_version"),
         F.col("timestamp"),
         F.col("topic").alias("vendor_topic"),
