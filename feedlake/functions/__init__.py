@@ -1,0 +1 @@
+"""Column expressions: timestamp and odds parsing, probabilities, UTC dates."""

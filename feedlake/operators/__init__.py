@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators composed by the batch and streaming jobs."""

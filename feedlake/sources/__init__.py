@@ -1,0 +1 @@
+"""Table and lake access: readers, partitioned writes, windows, reference data."""

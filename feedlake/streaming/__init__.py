@@ -1,0 +1 @@
+"""Structured Streaming sources, exactly-once sinks, pipelines and jobs."""
