@@ -127,9 +127,13 @@ def decode_records(
     fields: Mapping[str, str] = UPDATE_FIELDS,
     required: Sequence[str] = UPDATE_REQUIRED,
     value_col: str = "value",
+    keep_parsed: bool = False,
 ) -> DataFrame:
     """Add ``tombstone``, ``error`` and ``payload`` (typed fields) to each envelope.
 
+    With ``keep_parsed`` the parsed value is kept as a VARIANT column
+    ``parsed``, for later steps that re-shape the whole object.
+
     ``error`` is the first of 'malformed' (empty, not a JSON object, or cut
     short), 'type_mismatch' (a known field of the wrong JSON type) and
     'missing_required'.  A null value is a tombstone, not an error.  ``payload``
@@ -164,11 +168,14 @@ def decode_records(
         .when(~present, F.lit(MISSING_REQUIRED))
     )
     judged = probed.select("*", tomb.alias("tombstone"), err.alias("error"))
-    outcome = F.struct(
+    fields_out = [
         F.col("tombstone").alias("tombstone"),
         F.col("error").alias("error"),
         F.when(~F.col("tombstone") & F.col("error").isNull(), F.col("__values")).alias("payload"),
-    )
+    ]
+    if keep_parsed:
+        fields_out.append(v.alias("parsed"))
+    outcome = F.struct(*fields_out)
     # The decoded columns come out of a one-row generator.  Catalyst pushes
     # filters through projections by copying their expressions, which would
     # re-parse the JSON once per field inside the filter; it cannot push a
@@ -284,15 +291,18 @@ def publish_fields(
     keep: Sequence[str] | None = None,
     value_col: str = "value",
     is_object: Column | None = None,
+    parsed: Column | None = None,
 ) -> DataFrame:
     """Re-encode JSON-object values without the ``drop`` fields and, if given, only the ``keep`` fields.
 
     Adds ``fields`` (sorted names of the published object) and ``public_value``
     (its JSON text); both are null for values that are not JSON objects.
-    ``is_object`` may pass an already-known object test to avoid a re-parse.
+    ``is_object`` and ``parsed`` (the value as VARIANT) may pass what an
+    earlier decode already knows, so the value is not parsed again.
     """
     text = F.col(value_col).cast("string")
     obj = is_object if is_object is not None else F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
+    as_map = _object_map(text) if parsed is None else F.try_variant_get(parsed, "$", "map<string,variant>")
 
     def wanted(k: Column) -> Column:
         cond = ~k.isin(*drop) if drop else F.lit(True)
@@ -300,7 +310,7 @@ def publish_fields(
             cond = cond & k.isin(*keep)
         return cond
 
-    staged = df.withColumn("__kept", F.when(obj, F.map_filter(_object_map(text), lambda k, _v: wanted(k))))
+    staged = df.withColumn("__kept", F.when(obj, F.map_filter(as_map, lambda k, _v: wanted(k))))
     return staged.withColumns(
         {"fields": F.sort_array(F.map_keys("__kept")), "public_value": F.to_json("__kept")}
     ).drop("__kept")

@@ -96,9 +96,11 @@ def publish_public(stream: DataFrame, sink_root: str, checkpoint: str, trigger:
     are forwarded to the public topic.  Output is one file sink partitioned by
     destination topic.
     """
-    decoded = msg.decode_records(msg.select_topics(stream))
+    decoded = msg.decode_records(msg.select_topics(stream), keep_parsed=True)
     publishable = F.col("error").isNull() & ~F.col("tombstone")
-    allowed = msg.publish_fields(decoded, drop=INTERNAL_FIELDS, keep=RECORD_COLUMNS, is_object=publishable)
+    allowed = msg.publish_fields(
+        decoded, drop=INTERNAL_FIELDS, keep=RECORD_COLUMNS, is_object=publishable, parsed=F.col("parsed")
+    ).drop("parsed")
     good = F.col("error").isNull()
     out = allowed.select(
         F.col("topic").alias("source_topic"),
