@@ -112,12 +112,15 @@ def _keep_shared(shares: int):
         shingles = shingles[_spans(starts, counts)]
         order = np.argsort(shingles)
         ordered = shingles[order]
-        same = ordered[1:] == ordered[:-1]
-        shared = np.zeros(len(shingles), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        lengths = np.diff(starts, append=len(ordered))
+        length = np.empty(len(shingles), np.int64)
+        length[order] = np.repeat(lengths, lengths)
+        shared = length > 1
         kept = np.add.reduceat(shared, np.cumsum(counts) - counts, dtype=np.int32)
         owner = np.repeat(np.arange(len(ids)), counts)[shared]
-        full = shingles[shared].astype(np.uint64) | np.uint64(bucket) << np.uint64(32)
+        rarity = np.log2(length[shared]).astype(np.uint64) << np.uint64(58)  # sorts short lists first
+        full = rarity | np.uint64(bucket) << np.uint64(32) | shingles[shared]
         share = (mix(ids.astype(np.uint64)) % np.uint64(shares)).astype(np.int64)
         rows = []
         by_share = np.argsort(share[owner], kind="stable")
@@ -159,7 +162,7 @@ def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _prefix(percent: int):
-    """The first shared shingles of a set, so many that every partner has one of them among its own first ones."""
+    """The rarest shared shingles of a set, so many that every partner has one of them among its own rarest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
