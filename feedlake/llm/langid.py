@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from feedlake.llm.storage import read
 
@@ -174,24 +175,28 @@ def _label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.n
     return labels
 
 
-_SPANS = "array<struct<first_word:int,words:int,lang:string>>"
+SPANS = ArrayType(StructType().add("first_word", "integer").add("words", "integer").add("lang", "string"))
 
 
-def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
+def identify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",), penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Predict the language of every whole `text`.
 
-    Returns one row per input row: doc_id, lang_pred (the language with most letters, ties
+    Returns one row per input row: the columns named in `keep`, lang_pred (the language with most letters, ties
     to the alphabetically first; `und` without letters, for a null text, or if no language
     was learned), score (that language's share of the letters, 0 for `und`) and spans, the
     runs of words in one language.  Words are runs of letters.
     """
     held = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    kinds = (pa.int64(), pa.string(), pa.float64(), pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())])))
+    kinds = (pa.string(), pa.float64(), pa.list_(pa.struct([("first_word", pa.int32()), ("words", pa.int32()), ("lang", pa.string())])))
+
+    def labelled(kept: pa.RecordBatch, *new: list) -> pa.RecordBatch:
+        columns = [*kept.columns, *map(pa.array, new, kinds)]
+        return pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "lang_pred", "score", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*held.value)
         for batch in batches:
-            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
+            texts, kept = batch.column("text").to_pylist(), batch.select(list(keep))
             for lo, hi in _chunks(texts) if model.languages else ():
                 scores, letters, text = _word_scores(model, texts[lo:hi])
                 counts = np.bincount(text, minlength=hi - lo)
@@ -205,13 +210,13 @@ def identify(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) ->
                     spans[owner].append({"first_word": word, "words": n, "lang": model.languages[label]})
                 names = [model.languages[t] if n else UNDETERMINED for t, n in zip(top.tolist(), total.tolist())]
                 share = by_language.max(1) / np.maximum(total, 1)
-                yield pa.RecordBatch.from_arrays([ids[lo:hi], *map(pa.array, (names, share, spans), kinds[1:])], ["doc_id", "lang_pred", "score", "spans"])
+                yield labelled(kept.slice(lo, hi - lo), names, share, spans)
             if not model.languages:
-                n = len(ids)
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, ([UNDETERMINED] * n, [0.0] * n, [[]] * n), kinds[1:])], ["doc_id", "lang_pred", "score", "spans"])
+                yield labelled(kept, [UNDETERMINED] * len(kept), [0.0] * len(kept), [[]] * len(kept))
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, f"doc_id long, lang_pred string, score double, spans {_SPANS}")
+    docs = docs.withColumn("text", F.col("text").cast("string")).select(*dict.fromkeys((*keep, "text")))
+    result = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(run, result.add("spans", SPANS))
 
 
 def held_out() -> Column:

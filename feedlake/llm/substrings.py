@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlake.llm.hashing import sequences_by_text, text_chunks, word_hashes
 from feedlake.llm.storage import read, task_count
@@ -18,7 +19,6 @@ MIN_WORDS = 13
 _NULL_ID = np.iinfo(np.int64).max
 _ASKED = "bucket int, ids binary, marks binary, shares binary, counts binary, hashes binary"
 _TOLD = "share int, bucket int, ids binary, marks binary, counts binary, repeated binary"
-_CUT = "doc_id long, n_words long, n_removed long, kept string"
 
 
 def _ids(column: pa.Array) -> np.ndarray:
@@ -120,23 +120,26 @@ def _cut(length: int, buckets: int):
 
     def run(texts: pa.Table, told: pa.Table) -> pa.Table:
         answers = _answers(told)
-        out: list[tuple] = []
+        out = []
         for batch in texts.to_batches():
             ids, column = _ids(batch.column("doc_id")), batch.column("text")
+            rows: list[tuple] = []
             for lo, hi, marks, hashes, counts in _windows(column, length):
                 ends = np.cumsum(counts)
                 for i, mark in enumerate(marks.tolist()):
-                    text, key = column[lo + i].as_py(), int(ids[lo + i])
+                    text = column[lo + i].as_py()
                     words = (text or "").encode().split()
                     total = len(words)
-                    if found := answers.get((key, mark)):
+                    if found := answers.get((int(ids[lo + i]), mark)):
                         kept = keep(total, _bucket_of(hashes[ends[i] - counts[i] : ends[i]], buckets), found)
                         words = [w for w, k in zip(words, kept.tolist()) if k]
                         text = b" ".join(words).decode()
-                    out.append((None if key == _NULL_ID else key, total, total - len(words), text))
-        columns = zip(*out) if out else [[]] * 4
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_words", "n_removed", "kept"])
+                    rows.append((text, total, total - len(words)))
+            text, total, removed = map(pa.array, zip(*rows) if rows else [[]] * 3, (pa.string(), pa.int64(), pa.int64()))
+            columns = {name: batch.column(name) for name in batch.schema.names if name != "share"}
+            out.append(pa.RecordBatch.from_pydict(columns | {"text": text, "n_words": total, "n_removed": removed}))
+        empty = pa.table({n: pa.array([], t) for n, t in zip(texts.schema.names, texts.schema.types) if n != "share"})
+        return pa.Table.from_batches(out) if out else empty.append_column("n_words", pa.array([], pa.int64())).append_column("n_removed", pa.array([], pa.int64()))
 
     return run
 
@@ -144,10 +147,10 @@ def _cut(length: int, buckets: int):
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove every word covered by a window of `min_words` words that also starts in a document with a smaller id.
 
-    Reads `doc_id` and `text` and returns one row per input row: doc_id, n_words,
-    n_removed and kept, the text without the removed words (the rest joined by single
-    spaces; unchanged where nothing was removed, null for a null text).  Windows are
-    judged on the input texts.  Rows that share an id count as one document and never
+    Needs `doc_id` and `text`.  Returns every input row with its other columns, `text`
+    without the removed words (the rest joined by single spaces; unchanged where nothing
+    was removed), and the counts `n_words` and `n_removed`, which replace columns of these
+    names; a column named `share` is dropped.  Windows are judged on the input texts.  A null text has no words and stays.  Rows that share an id count as one document and never
     remove each other's words; a null id ranks last.  An empty table gives an empty one.
 
     Window hashes are shuffled to buckets, which answer with one bit per window, so a
@@ -155,17 +158,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     never a pair of documents.
     """
     tasks = task_count(docs)
-    docs = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int").alias("share"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
-    )
-    told = docs.mapInArrow(_ask(min_words, tasks), _ASKED).groupBy("bucket").applyInArrow(_tell, _TOLD)
-    return docs.groupBy("share").cogroup(told.groupBy("share")).applyInArrow(_cut(min_words, tasks), _CUT)
+    docs = docs.drop("share", "n_words", "n_removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    result = StructType(docs.schema.fields).add("n_words", "long").add("n_removed", "long")
+    docs = docs.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int"))
+    told = docs.select("share", "doc_id", "text").mapInArrow(_ask(min_words, tasks), _ASKED).groupBy("bucket").applyInArrow(_tell, _TOLD)
+    return docs.groupBy("share").cogroup(told.groupBy("share")).applyInArrow(_cut(min_words, tasks), result)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many words stand in passages that earlier documents hold, and a digest of the rest."""
-    cut = remove_repeated_passages(read(spark, root, "documents"))
-    kept = F.array_join(F.filter(F.split(F.coalesce("kept", F.lit("")), "[ \t\n\u000B\f\r]+"), lambda w: w != ""), " ")
+    cut = remove_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    kept = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), "[ \t\n\u000B\f\r]+"), lambda w: w != ""), " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(kept, "UTF-8"), 256).alias("kept_sha256"))
