@@ -9,11 +9,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.merging import PairMerger, byte_letters
 from feedlake.llm.recent import RecentWords
 from feedlake.llm.storage import read
 
@@ -26,30 +28,13 @@ PIECES = (
     r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
 )
 
-_NONE = 1 << 62
-
-
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte: itself if it prints, else the next one from U+0100 on."""
-    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
-
-
 class ByteBpe:
     """Encodes texts to token ids and decodes ids to text, by a vocabulary in the tokenizers library's JSON form."""
 
     def __init__(self, vocabulary: str) -> None:
         spec = json.loads(vocabulary)
-        letters = _byte_letters()
         ids = spec["model"]["vocab"]
-        self._byte_ids = [ids[c] for c in letters]
-        self._ranks: dict[int, int] = {}
-        self._merged: list[int] = []
-        for rank, (left, right) in enumerate(spec["model"]["merges"]):
-            self._ranks[ids[left] << 32 | ids[right]] = rank
-            self._merged.append(ids[left + right])
-        values = {c: b for b, c in enumerate(letters)}
+        values = {c: b for b, c in enumerate(byte_letters())}
         self._bytes = {i: bytes(values[c] for c in token) for token, i in ids.items()}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._bytes.update((i, t.encode()) for t, i in self._special.items())
@@ -57,93 +42,43 @@ class ByteBpe:
         by_length = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, by_length)) + ")") if by_length else None
         self._pieces = regex.compile(PIECES)
-        self._by_piece = RecentWords(lambda pieces: map(self._merge, pieces))
-        self._by_word = RecentWords(self._encode_words)
+        self._by_piece = RecentWords(PairMerger(ids, spec["model"]["merges"]).merge, limit=200_000)
+        self._by_word = RecentWords(self._encode_words, limit=300_000)
 
-    def _merge(self, piece: str) -> tuple[int, ...]:
-        """Merge the bytes of a piece, always the leftmost pair of the lowest rank.
-
-        A segment tree holds rank and place of every adjacent pair and has the least on
-        top.  A merge changes at most three leaves, each in a logarithmic number of steps.
-        """
-        ids = [self._byte_ids[b] for b in piece.encode()]
-        n = len(ids)
-        if n < 2:
-            return tuple(ids)
-        ranks, merged = self._ranks, self._merged
-        size = 1 << (n - 2).bit_length()
-        tree = [_NONE] * (2 * size)
-        for i in range(n - 1):
-            rank = ranks.get(ids[i] << 32 | ids[i + 1])
-            if rank is not None:
-                tree[size + i] = rank * n + i
-        for i in range(size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        while (least := tree[1]) != _NONE:
-            rank, i = divmod(least, n)
-            gone = after[i]
-            ids[i], ids[gone] = merged[rank], -1
-            after[i] = right = after[gone]
-            changed = [(gone, _NONE)]
-            if right < n:
-                before[right] = i
-                rank = ranks.get(ids[i] << 32 | ids[right])
-                changed.append((i, _NONE if rank is None else rank * n + i))
-            else:
-                changed.append((i, _NONE))
-            if (left := before[i]) >= 0:
-                rank = ranks.get(ids[left] << 32 | ids[i])
-                changed.append((left, _NONE if rank is None else rank * n + left))
-            for place, value in changed:
-                node = size + place
-                if node >= 2 * size or tree[node] == value:
-                    continue
-                tree[node] = value
-                while node > 1:
-                    other = tree[node ^ 1]
-                    if other < value:
-                        value = other
-                    node >>= 1
-                    if tree[node] == value:
-                        break
-                    tree[node] = value
-        return tuple(i for i in ids if i >= 0)
-
-    def _encode_pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(self._by_piece.look_up(self._pieces.findall(text))))
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[int, ...]]:
-        """The ids of each word with a space before it."""
-        pieces = [self._pieces.findall(" " + w) for w in words]
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        pieces = [[] if w in self._special else self._pieces.findall(w) for w in words]
         ids = iter(self._by_piece.look_up(list(chain.from_iterable(pieces))))
-        return (tuple(chain.from_iterable(islice(ids, len(p)))) for p in pieces)
+        return (self._special[w].to_bytes(4, "little") if w in self._special else b"".join(islice(ids, len(p))) for w, p in zip(words, pieces))
 
-    def _encode_plain(self, text: str) -> list[int]:
-        """Encode a text without special tokens.
+    def _words(self, text: str) -> list[str]:
+        """Cut a text at places where a new piece always opens.
 
-        A space before a sign that is not white space always opens a piece, so words with
-        the space before them can be encoded and remembered as a whole.
+        A space before a sign that is not white space is such a place.
         """
         words = text.split(" ")
-        if any(not w or w[0].isspace() for w in words[1:]):
-            return list(self._encode_pieces(text))
-        return [*self._encode_pieces(words[0]), *chain.from_iterable(self._by_word.look_up(words[1:]))]
-
-    def encode(self, text: str) -> list[int]:
-        if self._special_pattern is None or not any(t in text for t in self._special):
-            return self._encode_plain(text)
-        parts = self._special_pattern.split(text)
-        return list(chain.from_iterable([self._special[p]] if p in self._special else self._encode_plain(p) for p in parts if p))
-
-    def decode(self, ids: list[int]) -> str:
+        if "" in words[1:] or any(w[0].isspace() for w in words[1:]):
+            return self._pieces.findall(text)
+        return [words[0], *[" " + w for w in words[1:]]]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text."""
+        words: list[str] = []
+        ends = []
+        for text in texts:
+            special = self._special_pattern and any(t in text for t in self._special)
+            for part in self._special_pattern.split(text) if special else (text,):
+                words += [part] if part in self._special else self._words(part)
+            ends.append(len(words))
+        ids = self._by_word.look_up(words)
+        return [np.frombuffer(b"".join(ids[a:b]), "<u4") for a, b in zip([0, *ends], ends)]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, ids)).decode(errors="replace")
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode(errors="replace")
 
-    def digest(self, ids: list[int]) -> str:
+    def digest(self, ids: np.ndarray) -> str:
         """SHA-256 of the decimal ids joined by commas."""
-        return hashlib.sha256(b",".join(map(self._digits.__getitem__, ids))).hexdigest()
+        return hashlib.sha256(b",".join(map(self._digits.__getitem__, ids.tolist()))).hexdigest()
 
 
 @lru_cache(maxsize=2)
@@ -169,7 +104,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = [bpe.encode(text or "") for text in part.column("text").to_pylist()]
+                ids = bpe.encode([text or "" for text in part.column("text").to_pylist()])
                 columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.digest, ids)), pa.array(map(bpe.decode, ids))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "ids_sha256", "decoded"])
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import os
-from array import array
+import json
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.bpe import read_vocabulary
+from feedlake.llm.merging import PairMerger
 from feedlake.llm.recent import RecentWords
 from feedlake.llm.storage import read
 
@@ -68,24 +71,40 @@ class OpenSequences:
 
 
 class WordTokenizer:
-    """Token ids by a vocabulary that ignores white space; ids of recent words are remembered."""
+    """Token ids by a lower-case vocabulary that marks word ends and ignores white space.
 
-    def __init__(self, vocabulary: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for every core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = RecentWords(self._encode, limit=400_000)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    Equals the tokenizers library with a BPE model in NFC, lower case and byte letters.
+    """
 
-    def ids(self, text: str) -> np.ndarray:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # separators for Python, but no white space for the vocabulary
-            return np.frombuffer(self._encode([text])[0], np.uint32)
-        return np.frombuffer(b"".join(self._words.look_up(text.split())), np.uint32)
+    def __init__(self, vocabulary: str) -> None:
+        spec = json.loads(vocabulary)
+        model = spec["model"]
+        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if "pattern" in p))
+        self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
+        self._by_piece = RecentWords(PairMerger(model["vocab"], model["merges"], model["end_of_word_suffix"]).merge, limit=200_000)
+        self._by_word = RecentWords(self._encode_words, limit=300_000)
+
+    def _split(self, word: str) -> list[str]:
+        word = word if word.isascii() else unicodedata.normalize("NFC", word)
+        lowered = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()  # a final sigma has no form of its own here
+        return self._pieces.findall(lowered)
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        pieces: list[list[str]] = []
+        for word in words:
+            parts = self._special_pattern.split(word) if "<|" in word else [word]
+            pieces.append(list(chain.from_iterable([p] if p in self._special else self._split(p) for p in parts)))
+        known = {t: i.to_bytes(4, "little") for t, i in self._special.items()}
+        ids = iter(self._by_piece.look_up(list(chain.from_iterable(pieces))))
+        return (b"".join(known.get(p, i) for p, i in zip(w, islice(ids, len(w)))) for w in pieces)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text."""
+        words = [text.split() if not any(c in text for c in "\x1c\x1d\x1e\x1f") else regex.split(r"\p{White_Space}+", text) for text in texts]
+        ends = np.cumsum([len(w) for w in words]).tolist()
+        ids = self._by_word.look_up(list(chain.from_iterable(words)))
+        return [np.frombuffer(b"".join(ids[a:b]), "<u4") for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -116,12 +135,14 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = E
         for batch in batches:
             for at in range(0, len(batch), 512):
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns)):
-                    ids = np.append(tokenizer.ids(text or ""), end_id).astype("<u4")
+                part = batch.slice(at, 512)
+                encoded = tokenizer.encode([text or "" for text in part.column("text").to_pylist()])
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
+                    ids = np.append(ids, np.uint32(end_id))
                     for piece, start in enumerate(range(0, len(ids), length)):
-                        part = ids[start : start + length]
-                        sequence, offset = sequences.place(len(part))
-                        rows.append((doc_id, piece, start, len(part), part.tobytes(), first + sequence, offset))
+                        held_ids = ids[start : start + length]
+                        sequence, offset = sequences.place(len(held_ids))
+                        rows.append((doc_id, piece, start, len(held_ids), held_ids.tobytes(), first + sequence, offset))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
                 names = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)

@@ -12,12 +12,12 @@ class RecentWords:
     `longest` characters are not kept.
     """
 
-    def __init__(self, missing: Callable[[list[str]], Iterable], limit: int = 150_000, longest: int = 64) -> None:
+    def __init__(self, missing: Callable[[list[str]], Iterable[bytes]], limit: int, longest: int = 64) -> None:
         self._missing, self._limit, self._longest = missing, limit, longest
-        self._new: dict = {}
-        self._old: dict = {}
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
 
-    def look_up(self, words: list[str]) -> list:
+    def look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._new.get, words))
         if None in found:
             absent = {w for w, f in zip(words, found) if f is None}
