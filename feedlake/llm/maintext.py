@@ -61,6 +61,7 @@ def read_page(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
     """
     blocks: list[tuple[str, str]] = []
     paths: dict[str, int] = defaultdict(int)
+    seen: dict[str, int] = defaultdict(int)
     open_elements: list[tuple[str, str, bool]] = [("", "", False)]
     line: list[str] = []
 
@@ -94,6 +95,9 @@ def read_page(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
             named = " ".join("".join(x) for x in _NAMES.findall(markup[4])) if markup[4] else ""
             _, path, aside = open_elements[-1]
             path = f"{path}/{name}" + (f".{re.sub(r'[0-9]+', '0', named)}" if named else "")
+            if name in CONTAINERS:  # those of one name side by side are told apart by their order
+                seen[path] += 1
+                path += f":{seen[path]}" if seen[path] > 1 else ""
             words = {w.lower() for w in _WORDS.findall(named)} if named else ()
             aside = aside or name in ASIDE or (name not in ("body", "main", "article") and not ASIDE_WORDS.isdisjoint(words)) or bool(markup[4] and _HIDDEN.search(markup[4]))
             paths[path] += 1
@@ -137,7 +141,7 @@ def _find_slot(template_share: float, slot_share: float):
         within = lambda path: sum(r["letters"] for r in rows if r["path"] == path or r["path"].startswith(path + "/"))
         slot = ""
         while True:
-            parts = [p for p in template if p.startswith(slot + "/") and re.split(r"[./]", p[len(slot) + 1 :])[0] in CONTAINERS | {"html"}]
+            parts = [p for p in template if p.startswith(slot + "/") and re.split(r"[./:]", p[len(slot) + 1 :])[0] in CONTAINERS | {"html"}]
             parts = [p for p in parts if "/" not in p[len(slot) + 1 :] and within(p) > slot_share * within(slot)]
             if not parts:
                 break

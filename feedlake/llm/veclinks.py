@@ -170,9 +170,9 @@ def link_vectors(vectors: DataFrame, id_column: str, embedding: str, cosine: flo
     blocks = {r[0]: (-(-r[1] // BLOCK_VECTORS), -(-r[2] // BLOCK_VECTORS)) for r in sizes}
     tasks = valid.mapInArrow(_deal(pivots, distance, blocks), _PART).groupBy("cell", "a", "b")
     found = tasks.applyInArrow(_join(cosine), "id long, n_links long, other long").checkpoint()
-    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    counts = found.groupBy(F.col("id").alias("linked_id")).agg(F.sum("n_links").alias("n_links"))
     groups = components(found.where("id != other").select("id", "other"))
-    joined = everyone.join(counts, F.col(id_column) == counts["id"], "left").join(groups, F.col(id_column) == groups["node"], "left")
+    joined = everyone.join(counts, F.col(id_column) == F.col("linked_id"), "left").join(groups, F.col(id_column) == F.col("node"), "left")
     component = F.coalesce("component", id_column)
     return joined.select(id_column, F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), (component == F.col(id_column)).alias("kept"))
 

@@ -127,7 +127,7 @@ def _parse(with_payload: bool):
                         "record_id": fields.get("WARC-Record-ID"), "concurrent_to": fields.get("WARC-Concurrent-To"), "type": kind,
                         "refers_to": fields.get("WARC-Refers-To"), "target_uri": fields.get("WARC-Target-URI"), "date": fields.get("WARC-Date"),
                         "payload_digest": digest, "payload_bytes": None if kind == "revisit" else len(payload),
-                        "payload": payload if with_payload or kind == "metadata" else None,
+                        "payload": payload if kind != "revisit" and (with_payload or kind == "metadata") else None,
                         "fields": list(fields.items()),
                     })
                 schema = schema or pa.schema([
