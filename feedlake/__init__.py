@@ -1,4 +1,4 @@
-"""feedlake: curate high-volume odds-update feeds with Spark.
+"""feedlake: curate high-volume price update feeds with Spark.
 
 The package is a set of ``DataFrame -> DataFrame`` operators (``operators``),
 column expressions (``functions``), table and topic readers and writers

@@ -1,6 +1,6 @@
 """Schemas and orderings shared by every stage of the feed.
 
-The normalized odds-update record has 13 columns.  A row is usable only with an
+The normalized price update record has 13 columns.  A row is usable only with an
 ``event_uid``, an ``event_ts`` and an ``odds`` value; several revisions of one
 update share an ``event_uid`` and the latest one wins.
 """

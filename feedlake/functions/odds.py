@@ -11,6 +11,11 @@ DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 SPECIAL_TEXT = r"^(?i)[+-]?(nan|inf|infinity)$"
 
 
+def strip(text: Column) -> Column:
+    """A text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_odds(col: Column | str, dtype: T.DataType | None = None) -> Column:
     """Read American odds as a double.
 
@@ -21,7 +26,7 @@ def parse_odds(col: Column | str, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.NumericType):
         return c.cast("double")
-    text = F.trim(c.cast("string"))
+    text = strip(c.cast("string"))
     unsigned = F.regexp_replace(text, r"^\+", "")
     special = F.lower(unsigned)
     return (

@@ -22,14 +22,23 @@ NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 SECONDS_LIMIT = 1e11
 MILLIS_LIMIT = 1e14
 
+# Epoch microseconds of 0001-01-01 and of the last instant of 9999.
+FIRST_MICROS = -62_135_596_800_000_000
+LAST_MICROS = 253_402_300_799_999_999
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _timestamp_of(micros: Column) -> Column:
+    """The timestamp of epoch microseconds; null outside the years 1 to 9999."""
+    return F.when(micros.between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS)), F.timestamp_micros(micros.try_cast("long")))
+
+
 def _from_epoch_number(num: Column, epoch_unit: str) -> Column:
     """Epoch number (decimal) to timestamp, guessing the unit from the magnitude."""
-    seconds = F.timestamp_micros((num * F.lit(1_000_000)).cast("long"))
-    millis = F.timestamp_micros((num * F.lit(1_000)).cast("long"))
+    seconds = _timestamp_of(F.try_multiply(num, F.lit(1_000_000)))
+    millis = _timestamp_of(F.try_multiply(num, F.lit(1_000)))
     if epoch_unit == "s":
         return seconds
     if epoch_unit == "ms":

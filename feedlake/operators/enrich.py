@@ -7,7 +7,7 @@ measured size is under the broadcast threshold; otherwise it shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,24 +32,26 @@ def game_sheet(games: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def roster_spells(players: DataFrame) -> DataFrame:
+    """One row per player with the list ``spells`` of its roster rows, by ``valid_from``."""
+    spell = F.struct("valid_from", "valid_to", "team_id")
+    return players.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(F.sort_array(F.collect_set(spell)).alias("spells"))
+
+
+def roster_team(at: Column) -> Column:
+    """The team of the last begun of the ``spells`` that are valid at a time, on [valid_from, valid_to)."""
+    valid = F.filter("spells", lambda s: (s["valid_from"] <= at) & (s["valid_to"].isNull() | (at < s["valid_to"])))
+    return F.get(F.reverse(valid), F.lit(0))["team_id"]
+
+
 def roster_as_of(updates: DataFrame, players: DataFrame) -> DataFrame:
     """Each player update with the player's roster team at its event time.
 
-    A roster row is valid on ``[valid_from, valid_to)`` (open while valid_to is
-    null).  The join is an equi-join on player_id with the validity range as a
-    residual condition; a player has only a few roster rows, so it never fans
-    out.  Repeated roster rows are collapsed first.
+    A player's few roster rows are joined as one list, so an update stays one row even
+    where they overlap; the latest ``valid_from`` counts then.
     """
-    roster = players.dropDuplicates(["player_id", "valid_from"]).select(
-        F.col("player_id").alias("r_player"), F.col("team_id").alias("roster_team_id"), "valid_from", "valid_to"
-    )
     u = updates.where(F.col("player_id").isNotNull()).select("event_uid", "player_id", "event_ts", "team_id")
-    cond = (
-        (u["player_id"] == roster["r_player"])
-        & (roster["valid_from"] <= u["event_ts"])
-        & (roster["valid_to"].isNull() | (u["event_ts"] < roster["valid_to"]))
-    )
-    joined = u.join(roster, cond, "left")
+    joined = u.join(roster_spells(players), "player_id", "left").withColumn("roster_team_id", roster_team(F.col("event_ts")))
     return joined.select(
         "event_uid", "player_id", "event_ts", "team_id", "roster_team_id",
         (F.col("roster_team_id") == F.col("team_id")).alias("team_matches"),

@@ -70,15 +70,28 @@ MISSING_REQUIRED = "missing_required"
 INTERNAL_TOPIC_PATTERN = r"^odds\.updates\.internal\.[^.]+$"
 VENDOR_TOPIC_PATTERN = r"^vendor\.raw\.events\.[^.]+$"
 
+_END_MARK = "end-of-message"
+#: Whole numbers that a typed record can hold: times in epoch milliseconds of the years 1 to 9999, 32-bit partitions.
+_RANGES = {
+    "event_ts": (-62_135_596_800_000, 253_402_300_799_999),
+    "ingest_ts": (-62_135_596_800_000, 253_402_300_799_999),
+    "source_partition": (-(2**31), 2**31 - 1),
+}
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Column holding the parsed value, computed once per row and then read field by field.
 _PARSED = "__json"
 
 
 def json_value(value: Column | str = "value") -> Column:
-    """The message value parsed as VARIANT; null when absent, empty or not valid JSON."""
+    """The message value parsed as VARIANT; null when absent, empty or not one valid JSON value.
+
+    Spark's parser stops after the first value.  The text is therefore parsed as the first
+    element of a list, which has the end mark as its second only if nothing else follows.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(v.cast("string"))
+    listed = F.try_parse_json(F.concat(F.lit("["), v.cast("string"), F.lit(f',"{_END_MARK}"]')))
+    whole = lambda a: F.when(F.try_variant_get(a, "$[1]", "string") == _END_MARK, F.variant_get(a, "$[0]", "variant"))
+    return F.get(F.transform(F.array(listed), whole), F.lit(0))
 
 
 def _kind_ok(type_name: Column, kind: str) -> Column:
@@ -105,23 +118,6 @@ def _field_value(v: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", _SQL_TYPE[kind])
 
 
-def decode_error(v: Column, value: Column, fields: Mapping[str, str], required: Sequence[str]) -> Column:
-    """The first decoding error that applies, or null (also null for a tombstone)."""
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    types_ok = F.lit(True)
-    for name, kind in fields.items():
-        types_ok = types_ok & _kind_ok(_field_type(v, name), kind)
-    present = F.lit(True)
-    for name in required:
-        present = present & _field_value(v, name, fields[name]).isNotNull()
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull() | ~is_object, F.lit(MALFORMED))
-        .when(~types_ok, F.lit(TYPE_MISMATCH))
-        .when(~present, F.lit(MISSING_REQUIRED))
-    )
-
-
 def decode_records(
     df: DataFrame,
     fields: Mapping[str, str] = UPDATE_FIELDS,
@@ -134,8 +130,8 @@ def decode_records(
     With ``keep_parsed`` the parsed value is kept as a VARIANT column
     ``parsed``, for later steps that re-shape the whole object.
 
-    ``error`` is the first of 'malformed' (empty, not a JSON object, or cut
-    short), 'type_mismatch' (a known field of the wrong JSON type) and
+    ``error`` is the first of 'malformed' (empty, cut short, or not just
+    one JSON object), 'type_mismatch' (a known field of the wrong JSON type or out of range) and
     'missing_required'.  A null value is a tombstone, not an error.  ``payload``
     is null when either is set.  Unknown fields are ignored; text is kept as
     given.
@@ -157,6 +153,8 @@ def decode_records(
     types_ok = F.lit(True)
     for i, (name, kind) in enumerate(fields.items()):
         types_ok = types_ok & _kind_ok(F.col("__types")[i], kind)
+        if name in _RANGES and kind == INTEGER:
+            types_ok = types_ok & F.coalesce(F.col(f"__values.{name}").between(*_RANGES[name]), F.lit(True))
     present = F.lit(True)
     for name in required:
         present = present & F.col(f"__values.{name}").isNotNull()
@@ -280,11 +278,6 @@ def strip_fields(df: DataFrame, names: Sequence[str] = INTERNAL_FIELDS, value_co
     return publish_fields(df, drop=names, value_col=value_col)
 
 
-def allow_fields(df: DataFrame, allowed: Sequence[str], value_col: str = "value") -> DataFrame:
-    """Keep only the allowed top-level fields of JSON-object values (a public-schema allow-list)."""
-    return publish_fields(df, keep=allowed, value_col=value_col)
-
-
 def publish_fields(
     df: DataFrame,
     drop: Sequence[str] = (),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.contract import RECORD_SCHEMA, REQUIRED_COLUMNS
-from feedlake.functions.odds import parse_odds
+from feedlake.functions.odds import parse_odds, strip
 from feedlake.functions.time import parse_timestamp, utc_date, utc_hour
 
 LABEL_COLUMNS = ("league", "market")
@@ -60,7 +60,7 @@ def coerce_timestamps(df: DataFrame, cols: Iterable[str] = TIME_COLUMNS, epoch_u
 def clean_labels(df: DataFrame, lower: Sequence[str] = LABEL_COLUMNS, trim: Sequence[str] = ()) -> DataFrame:
     """Lower-case label columns; trim white space from the id columns listed in ``trim``."""
     changes = {c: F.lower(F.col(c)) for c in lower if c in df.columns}
-    changes.update({c: F.trim(F.col(c)) for c in trim if c in df.columns})
+    changes.update({c: strip(F.col(c)) for c in trim if c in df.columns})
     return df.withColumns(changes) if changes else df
 
 

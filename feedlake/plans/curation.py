@@ -22,7 +22,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.contract import LATEST_ORDER, SILVER_COLUMNS, SILVER_PARTITIONS, UPDATE_KEY
+from feedlake.contract import LATEST_ORDER, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_SCHEMA, UPDATE_KEY
 from feedlake.functions.time import ts_literal
 from feedlake.operators import latest as lt
 from feedlake.operators import normalize as nz
@@ -44,7 +44,6 @@ def merge_latest(
     keys: Sequence[str] = UPDATE_KEY,
     order_by: Sequence[str] = LATEST_ORDER,
     partition_by: Sequence[str] = SILVER_PARTITIONS,
-    lookback_days: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` (typed records) into Silver and return Silver afterwards.
 
@@ -61,11 +60,6 @@ def merge_latest(
     equals merging it at once.  The rewrite reads only the touched partitions:
     their list is small (one entry per partition folder) and becomes a static
     partition filter, so the scan lists and opens nothing else.
-
-    ``lookback_days`` bounds the key lookup to Silver dates no older than that
-    many days before the batch's earliest date; it trades exactness for older
-    revisions (which would then leave a stale copy) against scanning the key
-    column of all of Silver.  The default looks at everything.
     """
     ensure_checkpoint_dir(spark)
     # The batch is read three times; keep it rather than recompute it.  It
@@ -73,21 +67,16 @@ def merge_latest(
     # simply recomputed.
     staged_batch = _with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).persist()
     try:
-        return _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by, lookback_days)
+        return _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by)
     finally:
         staged_batch.unpersist()
 
 
-def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by, lookback_days) -> DataFrame:
+def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by) -> DataFrame:
     silver = lake.read_silver(spark, silver_root)
 
     batch_keys = staged_batch.select(*keys).distinct()
     lookup = silver.select(*keys, *partition_by)
-    if lookback_days is not None and "dt" in partition_by:
-        first_day = staged_batch.select(F.min("dt")).first()[0]
-        if first_day is not None:
-            since = F.date_sub(F.lit(first_day).cast("date"), int(lookback_days)).cast("string")
-            lookup = lookup.where(F.col("dt") >= since)
     touched = (
         lookup
         .join(batch_keys, list(keys), "left_semi")
@@ -100,16 +89,17 @@ def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by
     if not touched_parts:
         return silver
 
-    current = silver.where(partition_predicate(partition_by, touched_parts))
+    touched_only = partition_predicate(partition_by, touched_parts)
+    current = silver.where(touched_only)
+    folders = lake.partition_folders(spark, silver_root, SILVER_SCHEMA, partition_by, touched_only)
     # Reliably checkpointed: the overwrite below replaces the very partitions
     # this result was computed from, so it must never be recomputed from them.
     merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by).select(*SILVER_COLUMNS).checkpoint()
 
     lake.overwrite_partitions(merged, silver_root, partition_by)
     kept = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
-    emptied = [part for part in touched_parts if part not in kept]
-    if emptied:
-        lake.clear_partitions(spark, silver_root, partition_by, emptied, merged.schema)
+    emptied = [folder for part, folder in folders.items() if part not in kept]
+    lake.clear_folders(spark, emptied, merged.drop(*partition_by).schema)
     return lake.read_silver(spark, silver_root)
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.contract import PUBLIC_DLQ_TOPIC
+from feedlake.contract import ENVELOPE_SCHEMA, PUBLIC_DLQ_TOPIC
 from feedlake.functions.time import parse_timestamp
 from feedlake.operators import messages as msg
 from feedlake.operators import reports
+from feedlake.session import run_dir
 from feedlake.sources import tables
 
 DECODED_COLUMNS = [
@@ -37,9 +38,15 @@ def decode_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """The dead letters of odds messages that fail decoding, with error context."""
-    _good, dead = msg.split_dead_letters(decoded_updates(spark, root), PUBLIC_DLQ_TOPIC, "sanitize")
-    return dead.select("topic", "partition", "offset", "key", "value", "error", "stage", "dlq_topic")
+    """Write good odds messages to the main sink and those that fail decoding, with error context, to the dead-letter sink.
+
+    Returns the dead letters as stored.
+    """
+    work = run_dir(spark, "split-dead-letters")
+    good, dead = msg.split_dead_letters(decoded_updates(spark, root), PUBLIC_DLQ_TOPIC, "sanitize")
+    good.select(*ENVELOPE_SCHEMA.fieldNames()).write.parquet(f"{work}/main")
+    dead.write.parquet(f"{work}/dead-letters")
+    return spark.read.parquet(f"{work}/dead-letters").select("topic", "partition", "offset", "key", "value", "error", "stage", "dlq_topic")
 
 
 def key_by_game(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,3 @@ def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int
         if name.endswith(suffix) and not name.startswith((".", "_")):
             n += 1
     return n
-
-
-def partition_path(root: str, names: list[str], values: tuple) -> str:
-    return root.rstrip("/") + "/" + "/".join(f"{n}={v}" for n, v in zip(names, values))

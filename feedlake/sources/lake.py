@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,23 +109,26 @@ def write_table(
     _writer(clustered, partition_by, max_records_per_file).mode("overwrite").parquet(root)
 
 
-def clear_partitions(
-    spark: SparkSession,
-    root: str,
-    partition_by: Sequence[str],
-    parts: Sequence[tuple],
-    schema: T.StructType,
-) -> None:
-    """Replace each listed partition's content with no rows, through the Parquet writer.
+def partition_folders(spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str], wanted: Column) -> dict[tuple, str]:
+    """The folder of every stored partition that ``wanted`` selects, read from the table's own file names."""
+    if not fs.exists(spark, root):
+        return {}
+    rows = spark.read.schema(schema).option("basePath", root).parquet(root).where(wanted)
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    found = rows.select(*partition_by, folder).distinct().collect()
+    jvm = spark._jvm
+    return {tuple(r)[:-1]: jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["folder"])).toString() for r in found}
+
+
+def clear_folders(spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> None:
+    """Replace the content of partition folders with no rows, through the Parquet writer.
 
-    Used when a merge moved every row out of a partition: an overwrite of that
-    partition with an empty result leaves it without rows, so readers of the
-    table no longer see it.
+    Used when a merge moved every row out of a partition.  The folder stays, with a file
+    that has no rows, so readers of the table no longer see the partition's values.
     """
-    data = T.StructType([f for f in schema.fields if f.name not in set(partition_by)])
-    empty = spark.createDataFrame([], data)
-    for values in parts:
-        empty.write.mode("overwrite").parquet(fs.partition_path(root, list(partition_by), values))
+    empty = spark.createDataFrame([], schema)
+    for folder in folders:
+        empty.write.mode("overwrite").parquet(folder)
 
 
 def compact(df: DataFrame, partition_by: Sequence[str] = SILVER_PARTITIONS, max_tasks: int | None = None) -> DataFrame:

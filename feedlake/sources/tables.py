@@ -16,48 +16,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table by name, spread over at least the session's parallelism.
+    """Read one stored table by name.
 
     The feed's tables have declared schemas, so reading them starts no
     schema-inference job.
     """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return spread(reader.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups reads as a few tasks, and every
-    per-row stage above it would run on those few cores.  Large tables already
-    split into many partitions and are returned unchanged, so no shuffle is
-    added at scale.  Filters and column pruning still reach the scan below.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= target:
-        return df
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    total = sum(_file_size(spark, f) for f in files)
-    if max(len(files), -(-total // split)) < target:
-        return df.repartition(target)
-    return df
-
-
-def _bytes(text: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().removesuffix("b")
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
-def _file_size(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return int(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).getLen())
+    return reader.parquet(table_path(root, name))
 
 
 def bronze_updates(spark: SparkSession, root: str) -> DataFrame:

@@ -51,17 +51,6 @@ def resolve_window(since: str, now) -> tuple[datetime, datetime]:
     return start, now
 
 
-def hours_overlapping(start: datetime, end: datetime) -> list[tuple[str, str]]:
-    """Every landing (dt, hour) whose hour ``[h, h+1)`` overlaps ``[start, end)``."""
-    out = []
-    h = start.replace(minute=0, second=0, microsecond=0)
-    while h < end:
-        if h + timedelta(hours=1) > start:
-            out.append((h.strftime("%Y-%m-%d"), h.strftime("%H")))
-        h += timedelta(hours=1)
-    return out
-
-
 def days_overlapping(start: datetime, end: datetime) -> list[str]:
     """Every UTC date whose day overlaps ``[start, end)``."""
     out = []

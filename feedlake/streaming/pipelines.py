@@ -25,6 +25,7 @@ from feedlake.contract import (
 )
 from feedlake.functions.time import parse_timestamp, utc_date, utc_hour
 from feedlake.operators import messages as msg
+from feedlake.operators.enrich import roster_spells, roster_team
 from feedlake.plans.curation import merge_latest
 from feedlake.streaming import sinks
 
@@ -256,19 +257,14 @@ def windowed_partials(
     return sinks.run(writer, checkpoint, trigger)
 
 
-def hourly_counts(
-    stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, watermark: str | None = None
-) -> StreamingQuery:
+def hourly_counts(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Updates per league in one-hour tumbling windows of event time.
 
-    Without ``watermark`` no row is ever dropped: Spark keeps one small counter
-    row per (league, hour) in its state store and emits changed windows each
-    micro-batch (update mode).  With a watermark delay, windows older than the
-    watermark are finalized and evicted, and rows behind it are dropped.
+    No row is ever dropped as late: Spark keeps one small counter row per
+    (league, hour) in its state store and emits changed windows each micro-batch
+    (update mode).
     """
     good, _dead = internal_updates(stream)
-    if watermark:
-        good = good.withWatermark("event_ts", watermark)
     finite = F.when(~F.isnan("odds"), F.col("odds"))
     counts = good.groupBy("league", F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("updates"), F.min(finite).alias("min_odds"), F.max(finite).alias("max_odds")
@@ -306,12 +302,19 @@ def enrich_static(
 
 
 def vendor_updates(stream: DataFrame) -> DataFrame:
-    """Good vendor events (league topics, no error, not tombstones) as typed columns."""
+    """Vendor events of the league topics as typed columns, without tombstones.
+
+    An event that fails decoding has its reason in ``decode_error``, nulls in the
+    event's columns, and its message in ``raw_key`` and ``raw_value``.
+    """
     vendor = msg.select_topics(stream, msg.VENDOR_TOPIC_PATTERN)
     decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
     stats = F.col("payload.stats")
-    good = decoded.where(F.col("payload").isNotNull())
-    return good.select(
+    events = decoded.where(~F.col("tombstone"))
+    return events.select(
+        F.col("error").alias("decode_error"),
+        F.when(F.col("error").isNotNull(), F.col("key")).alias("raw_key"),
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("raw_value"),
         F.col("payload.event_id").alias("event_id"),
         F.lower("payload.league").alias("league"),
         F.col("payload.game_id").alias("game_id"),
@@ -339,25 +342,15 @@ def enrich_and_price(
     """Vendor events enriched with game, team and roster data, priced by ``price``.
 
     All joins are left joins against static reference tables on unique keys
-    (the roster by player with its validity range), so each event stays one
-    row.  ``price`` is any Column over the enriched columns giving American
+    (the roster as one list per player), so each event stays one row.  ``price`` is any Column over the enriched columns giving American
     odds; rows it leaves null are unpriced.
     """
     g = games.select(
         "game_id", "home_team_id", "away_team_id", "scheduled_start", F.col("status").alias("game_status")
     )
     t = teams.select("team_id", F.col("city").alias("team_city"), F.col("name").alias("team_name"))
-    roster = players.dropDuplicates(["player_id", "valid_from"]).select(
-        F.col("player_id").alias("r_player"), F.col("team_id").alias("roster_team_id"),
-        F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"),
-    )
-    enriched = events.join(g, "game_id", "left").join(t, "team_id", "left")
-    in_range = (
-        (enriched["player_id"] == roster["r_player"])
-        & (roster["r_from"] <= enriched["occurred_at"])
-        & (roster["r_to"].isNull() | (enriched["occurred_at"] < roster["r_to"]))
-    )
-    with_roster = enriched.join(roster, in_range, "left").drop("r_player", "r_from", "r_to")
+    enriched = events.join(g, "game_id", "left").join(t, "team_id", "left").join(roster_spells(players), "player_id", "left")
+    with_roster = enriched.withColumn("roster_team_id", roster_team(F.col("occurred_at"))).drop("spells")
     return with_roster.withColumn("odds", price)
 
 
@@ -365,7 +358,8 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
     """Priced events as internal odds-topic envelopes, keyed by game, with headers.
 
     Priced rows go to ``odds.updates.internal.<league>``; unpriced ones to the
-    internal dead-letter topic with error 'unpriced'.
+    internal dead-letter topic with error 'unpriced'.  Events that failed decoding
+    go there too, with their reason and their key and value unchanged.
     """
     record = F.struct(
         F.concat(F.lit("ve-"), F.col("event_id").cast("string")).alias("event_uid"),
@@ -377,34 +371,19 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("source_offset"),
     )
     priced_ok = F.col("odds").isNotNull() & F.col("league").isNotNull()
+    failed = F.col("decode_error").isNotNull()
     fields = ("league", "game_id", "player_id", "model_version")
     headers = F.filter(
         F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).cast("binary").alias("value")) for n in fields]),
         lambda h: h["value"].isNotNull(),
     )
     return priced.select(
-        F.col("game_id").cast("binary").alias("key"),
-        F.to_json(record).cast("binary").alias("value"),
+        F.when(failed, F.col("raw_key")).otherwise(F.col("game_id").cast("binary")).alias("key"),
+        F.when(failed, F.col("raw_value")).otherwise(F.to_json(record).cast("binary")).alias("value"),
         F.when(priced_ok, F.concat(F.lit("odds.updates.internal."), F.col("league")))
         .otherwise(F.lit("odds.updates.internal.dlq")).alias("topic"),
         headers.alias("headers"),
-        F.when(~priced_ok, F.lit("unpriced")).alias("error"),
+        F.coalesce("decode_error", F.when(~priced_ok, F.lit("unpriced"))).alias("error"),
         "vendor_topic", "vendor_partition", "vendor_offset",
         "home_team_id", "away_team_id", "scheduled_start", "game_status", "team_city", "team_name", "roster_team_id",
     )
-
-
-def enrich_and_publish(
-    stream: DataFrame,
-    games: DataFrame,
-    teams: DataFrame,
-    players: DataFrame,
-    price: Column,
-    sink_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Raw vendor events to internal odds updates, published per league as a file-backed topic sink."""
-    out = internal_envelopes(enrich_and_price(vendor_updates(stream), games, teams, players, price))
-    writer = out.writeStream.format("parquet").option("path", sink_root).partitionBy("topic")
-    return sinks.run(writer, checkpoint, trigger)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import math
 
 import duckdb
 from feedlake.plans import markets, models, reports
 from feedlake.plans.sql_parts import NORMALIZED
 from oracle import duck_rows
+from feedlake.operators.enrich import roster_as_of
+from feedlake.operators import messages as msg
+from feedlake.sources import tables
+from feedlake.streaming import jobs
 
 
 def _bisect_k(p1, p2):
@@ -117,3 +123,31 @@ def test_activity_clusters_cover_each_game_once(spark, sf01):
     assert len(ids) == len(set(ids)) and ids
     assert all(r.distance >= 0 for r in out)
     assert any(r.unusual for r in out)
+
+
+def test_overlapping_roster_rows_give_one_team(spark):
+    day = lambda d: datetime(2031, 1, d)
+    players = spark.createDataFrame(
+        [("P", "old", day(1), None), ("P", "new", day(5), day(9))], "player_id string, team_id string, valid_from timestamp, valid_to timestamp"
+    )
+    updates = spark.createDataFrame(
+        [(str(d), "P", day(d), "new") for d in (2, 6, 9)] + [("x", "Q", day(2), "new")],
+        "event_uid string, player_id string, event_ts timestamp, team_id string",
+    )
+    rows = roster_as_of(updates, players).collect()
+    assert {r.event_uid: r.roster_team_id for r in rows} == {"2": "old", "6": "new", "9": "old", "x": None} and len(rows) == 4
+
+
+def test_every_settled_line_is_labelled(spark, sf001):
+    """Lines of a whole game have no player and count too."""
+    from feedlake.plans.models import labelled_lines
+
+    assert labelled_lines(spark, sf001).where("player_id is null").count() > 0
+
+
+def test_every_vendor_event_is_published_or_a_dead_letter(spark, sf001):
+    events = msg.decode_records(msg.select_topics(tables.vendor_messages(spark, sf001), msg.VENDOR_TOPIC_PATTERN), msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
+    expected = {r.error: r["count"] for r in events.where("not tombstone").groupBy("error").count().collect()}
+    out = {r.error: r["count"] for r in jobs.enrich_and_publish_stream(spark, sf001).groupBy("error").count().collect()}
+    assert sum(out.values()) == sum(expected.values())
+    assert {k: v for k, v in expected.items() if k} == {k: v for k, v in out.items() if k in expected and k}

@@ -15,7 +15,8 @@ from feedlake.contract import BRONZE_SCHEMA, RECORD_SCHEMA, SILVER_COLUMNS
 from feedlake.plans import curation
 from feedlake.plans.analyst import silver_partition_summary
 from feedlake.sources import fs, lake
-from feedlake.sources.windows import hours_overlapping, resolve_window
+from feedlake.operators import normalize as nz
+from feedlake.sources.windows import resolve_window
 
 NOW = "2024-01-10T14:10:00Z"
 
@@ -30,9 +31,6 @@ def test_window_specs():
     start, end = resolve_window("hour-0", NOW)
     assert start == end
     assert resolve_window("2024-01-10T12:30:00", NOW) == (utc(2024, 1, 10, 12, 30), utc(2024, 1, 10, 14, 10))
-    assert hours_overlapping(*resolve_window("2024-01-10T12:30:00Z", NOW)) == [
-        ("2024-01-10", "12"), ("2024-01-10", "13"), ("2024-01-10", "14"),
-    ]
     with pytest.raises(ValueError):
         resolve_window("yesterday", NOW)
 
@@ -151,3 +149,17 @@ def test_registered_table_sees_later_partitions(spark, scratch):
     summary = {(r.league, r.dt): r.rows for r in silver_partition_summary(spark, "silver_t").collect()}
     assert summary == {("nba", "2024-01-09"): 1, ("mlb", "2024-01-10"): 1}
     assert os.path.isdir(silver)
+
+
+def test_merge_moves_a_key_out_of_any_partition(spark, scratch):
+    """A null league and one with a reserved sign are stored under escaped folder names."""
+    columns = "event_uid string, event_ts timestamp, league string, game_id string, odds double"
+
+    def batch(league, day):
+        rows = [("moving", datetime(2031, 1, day), league, "G1", 100.0 + day)]
+        return nz.fill_missing(spark.createDataFrame(rows, columns))
+
+    root = f"{scratch}/silver"
+    for day, league in enumerate([None, "nba:cup", "nba", None], start=1):
+        rows = curation.merge_latest(spark, batch(league, day), root).collect()
+        assert [(r.league, r.odds) for r in rows] == [(league, 100.0 + day)]

@@ -87,3 +87,19 @@ def test_strip_round_trip(spark, sf001):
         public = json.loads(r.public_value)
         expected = {k: v for k, v in original.items() if k not in ("internal_notes", "debug_fields", "pii_temp")}
         assert public == expected and r.fields == sorted(expected)
+
+
+def test_odd_numbers_and_trailing_text_are_errors(spark):
+    """Made-up messages that are valid JSON up to a point."""
+    good = '"event_uid": "u", "odds": 1'
+    values = {
+        f'{{{good}, "event_ts": 5}}': None,
+        f'{{{good}, "event_ts": 5}} junk': "malformed",
+        f'{{{good}, "event_ts": 5}}{{}}': "malformed",
+        f'{{{good}, "event_ts": 9223372036854775807}}': "type_mismatch",
+        f'{{{good}, "event_ts": 5, "source_partition": 3000000000}}': "type_mismatch",
+    }
+    df = spark.createDataFrame([(v.encode(), "t", 0, 0) for v in values], "value binary, topic string, partition int, offset long")
+    decoded = msg.decode_records(df)
+    assert {bytes(r.value).decode(): r.error for r in decoded.collect()} == values
+    assert len(msg.update_records(decoded, keep=()).collect()) == 1

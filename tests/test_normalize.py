@@ -17,77 +17,64 @@ from feedlake.operators import latest as lt
 from feedlake.operators import normalize as nz
 from feedlake.plans.records import curate_updates
 
-FULL = (
-    "event_uid string, event_ts string, ingest_ts string, league string, game_id string, team_id string, "
-    "player_id string, market string, odds double, model_version string, source_topic string, "
-    "source_partition long, source_offset long"
-)
+def _revision(uid, event_ts, ingest_ts, odds, offset, model="m"):
+    """A made-up landed update; only what decides between revisions differs."""
+    return Row(event_uid=uid, event_ts=event_ts, ingest_ts=ingest_ts, league="MLB", game_id="G7", market="Hits_Over_1_5",
+               odds=odds, model_version=model, source_offset=offset)
 
 
-def _full_rows(spark, rows):
-    return spark.createDataFrame(rows, FULL)
+SCHEMA = ("event_uid string, event_ts string, ingest_ts string, league string, game_id string, market string, "
+          "odds double, model_version string, source_offset long")
 
 
-def _row(uid, ts, its, game, team, player, market, odds, model, part, off):
-    return (uid, f"2025-09-08T{ts}Z", f"2025-09-08T{its}Z", "NBA", game, team, player, market, odds, model,
-            "odds.updates.internal.nba", part, off)
+def _winners(spark, rows):
+    kept = lt.keep_latest_by_uid(nz.normalize(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert len(kept) == len({r.event_uid for r in kept})
+    return {r.event_uid: r.odds for r in kept}
 
 
-def test_later_event_time_wins_over_later_ingest(spark):
-    df = _full_rows(spark, [
-        _row("e1", "12:00:00", "12:00:10", "G1", "T1", "P1", "PTS_OVER_20_5", -115.0, "v1", 0, 100),
-        _row("e1", "12:00:02", "12:00:05", "G1", "T1", "P1", "PTS_OVER_20_5", -120.0, "v2", 0, 101),
-        _row("e2", "12:01:00", "12:01:01", "G1", "T2", "P2", "AST_OVER_5_5", 105.0, "v1", 0, 200),
-    ])
-    out = {r.event_uid: r for r in lt.keep_latest_by_uid(nz.normalize(df)).collect()}
-    assert len(out) == 2
-    assert out["e1"].odds == -120.0 and out["e1"].model_version == "v2"
-    assert out["e2"].odds == 105.0
+def test_event_time_decides_before_ingest_time(spark):
+    assert _winners(spark, [
+        _revision("late-ingest", "2031-03-04T05:06:07Z", "2031-03-04T09:00:00Z", 150.0, 9),
+        _revision("late-ingest", "2031-03-04T05:06:08Z", "2031-03-04T05:06:09Z", 160.0, 3),
+        _revision("single", "2031-03-05T00:00:00Z", None, -250.0, 4),
+    ]) == {"late-ingest": 160.0, "single": -250.0}
 
 
-def test_ingest_time_then_offset_break_ties(spark):
-    df = _full_rows(spark, [
-        _row("e3", "12:05:00", "12:05:01", "G2", "T3", "P3", "REB_OVER_7_5", -110.0, "v1", 1, 10),
-        _row("e3", "12:05:00", "12:05:03", "G2", "T3", "P3", "REB_OVER_7_5", -112.0, "v2", 1, 11),
-        _row("e3", "12:05:00", "12:05:03", "G2", "T3", "P3", "REB_OVER_7_5", -113.0, "v3", 1, 12),
-        # Isolate each rule: a later ingest time beats a higher offset.
-        _row("e4", "12:06:00", "12:06:05", "G2", "T3", "P3", "REB_OVER_7_5", -101.0, "v1", 1, 1),
-        _row("e4", "12:06:00", "12:06:01", "G2", "T3", "P3", "REB_OVER_7_5", -102.0, "v2", 1, 99),
-        # A null ingest time loses even with the highest offset.
-        ("e5", "2025-09-08T12:07:00Z", None, "NBA", "G2", "T3", "P3", "M", -130.0, "v9", "t", 1, 999),
-        ("e5", "2025-09-08T12:07:00Z", "2025-09-08T12:07:01Z", "NBA", "G2", "T3", "P3", "M", -131.0, "v1", "t", 1, 5),
-    ])
-    out = {r.event_uid: r for r in lt.keep_latest_by_uid(nz.normalize(df)).collect()}
-    assert out["e3"].model_version == "v3"
-    assert out["e4"].model_version == "v1"
-    assert out["e5"].model_version == "v1"
+def test_ties_go_to_ingest_time_and_then_offset(spark):
+    at = "2031-03-04T05:06:07Z"
+    assert _winners(spark, [
+        _revision("ingest", at, "2031-03-04T05:07:00Z", 201.0, 1),
+        _revision("ingest", at, "2031-03-04T05:06:30Z", 202.0, 77),
+        _revision("offset", at, at, 203.0, 41),
+        _revision("offset", at, at, 204.0, 40),
+        _revision("null-ingest", at, None, 205.0, 500),
+        _revision("null-ingest", at, at, 206.0, 2),
+    ]) == {"ingest": 201.0, "offset": 203.0, "null-ingest": 206.0}
 
 
-def test_sparse_epoch_shape_is_typed_and_filled(spark):
-    df = spark.createDataFrame(
-        [("e100", 1725796800, 1725796815, "NBA", "G100", "PTS_OVER_20_5", "-115.0")],
-        "event_uid string, event_ts long, ingest_ts long, league string, game_id string, market string, odds string",
-    )
-    out = nz.normalize(df)
+def test_epoch_times_and_absent_columns(spark):
+    columns = "event_uid string, event_ts long, league string, game_id string, market string, odds string"
+    out = nz.normalize(spark.createDataFrame([("old-form", 1_900_000_000, "NHL", "G8", "Goals_Under_6", "+330")], columns))
     assert out.columns == RECORD_COLUMNS
-    r = out.collect()[0]
-    assert r.event_ts == datetime(2024, 9, 8, 12, 0, 0)
-    assert r.ingest_ts == datetime(2024, 9, 8, 12, 0, 15)
-    assert (r.league, r.market, r.odds) == ("nba", "pts_over_20_5", -115.0)
-    assert r.team_id is None and r.player_id is None and r.source_offset is None
-    assert [f.dataType.simpleString() for f in out.schema.fields] == [
-        "string", "timestamp", "timestamp", "string", "string", "string", "string", "string", "double",
-        "string", "string", "int", "bigint",
-    ]
+    assert dict(out.dtypes)["source_partition"] == "int" and dict(out.dtypes)["ingest_ts"] == "timestamp"
+    row = out.first()
+    assert (row.event_ts, row.league, row.market, row.odds) == (datetime(2030, 3, 17, 17, 46, 40), "nhl", "goals_under_6", 330.0)
+    assert row.ingest_ts is None and row.team_id is None
 
 
-def test_sparse_iso_shape(spark):
-    df = spark.createDataFrame(
-        [("e200", "2025-09-08T13:00:00Z", "2025-09-08T13:00:05Z", "nFl", "G200", "reb_over_7_5", 101.0)],
-        "event_uid string, event_ts string, ingest_ts string, league string, game_id string, market string, odds double",
-    )
-    r = nz.normalize(df).collect()[0]
-    assert r.event_ts == datetime(2025, 9, 8, 13, 0, 0) and r.league == "nfl" and r.odds == 101.0
+def test_mixed_case_league_and_iso_time(spark):
+    columns = "event_uid string, event_ts string, league string, game_id string, market string, odds int"
+    row = nz.normalize(spark.createDataFrame([("iso-form", "2031-12-31T23:59:59+01:00", "nHl", "G9", "X", -400)], columns)).first()
+    assert (row.event_ts, row.league, row.odds) == (datetime(2031, 12, 31, 22, 59, 59), "nhl", -400.0)
+
+
+def test_white_space_and_times_out_of_range(spark):
+    df = spark.createDataFrame([("\t-115\n", "\tG1 \n", 9223372036854775807)], "odds string, game_id string, t long")
+    row = nz.clean_labels(df, trim=["game_id"]).select(
+        parse_odds("odds").alias("odds"), "game_id", parse_timestamp("t", df.schema["t"].dataType, "s").alias("t")
+    ).first()
+    assert tuple(row) == (-115.0, "G1", None)
 
 
 def test_timestamp_rule(spark):
