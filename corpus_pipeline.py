@@ -13,7 +13,7 @@ from feedlake.llm.bpe import read_vocabulary
 from feedlake.session import run_dir
 
 #: A document goes if no language has at least this share of its letters.
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_LANGUAGE_SHARE = 1 / 3
 
 
 def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
