@@ -7,7 +7,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.merging import PairMerger, byte_letters
-from feedlake.llm.recent import RecentWords
+from feedlake.llm.recent import RecentWords, look_up_parts
 from feedlake.llm.storage import read
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -28,6 +27,10 @@ PIECES = (
     r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
 )
 
+#: Signs that are a piece of their own behind letters.
+PUNCTUATION = frozenset(",.;:!?")
+
+
 class ByteBpe:
     """Encodes texts to token ids and decodes ids to text, by a vocabulary in the tokenizers library's JSON form."""
 
@@ -42,13 +45,24 @@ class ByteBpe:
         by_length = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, by_length)) + ")") if by_length else None
         self._pieces = regex.compile(PIECES)
-        self._by_piece = RecentWords(PairMerger(ids, spec["model"]["merges"]).merge, limit=200_000)
+        self._merger = PairMerger(ids, spec["model"]["merges"])
+        self._by_piece = RecentWords(self._encode_pieces, limit=200_000)
         self._by_word = RecentWords(self._encode_words, limit=300_000)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        pieces = [[] if w in self._special else self._pieces.findall(w) for w in words]
-        ids = iter(self._by_piece.look_up(list(chain.from_iterable(pieces))))
-        return (self._special[w].to_bytes(4, "little") if w in self._special else b"".join(islice(ids, len(p))) for w, p in zip(words, pieces))
+    def _split(self, word: str) -> tuple[str, ...]:
+        letters = word[1:] if word[:1] == " " else word
+        if letters.isalpha():
+            return (word,)
+        if letters[-1:] in PUNCTUATION and letters[:-1].isalpha():
+            return word[:-1], word[-1]
+        return (word,) if word in self._special else tuple(self._pieces.findall(word))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return look_up_parts(self._by_piece, list(map(self._split, words)))
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        merged = self._merger.merge(pieces)
+        return [self._special[p].to_bytes(4, "little") if p in self._special else i for p, i in zip(pieces, merged)]
 
     def _words(self, text: str) -> list[str]:
         """Cut a text at places where a new piece always opens.

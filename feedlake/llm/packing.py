@@ -6,7 +6,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm.bpe import read_vocabulary
+from feedlake.llm.bpe import PUNCTUATION, read_vocabulary
 from feedlake.llm.merging import PairMerger
-from feedlake.llm.recent import RecentWords
+from feedlake.llm.recent import RecentWords, look_up_parts
 from feedlake.llm.storage import read
 
 VOCABULARY = "word_bpe_49k.json"
@@ -70,6 +70,12 @@ class OpenSequences:
         return sequence
 
 
+def _lower(text: str) -> str:
+    """A text in NFC and lower case; a final sigma has no form of its own."""
+    text = text if text.isascii() else unicodedata.normalize("NFC", text)
+    return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
+
+
 class WordTokenizer:
     """Token ids by a lower-case vocabulary that marks word ends and ignores white space.
 
@@ -82,22 +88,26 @@ class WordTokenizer:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if "pattern" in p))
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self._by_piece = RecentWords(PairMerger(model["vocab"], model["merges"], model["end_of_word_suffix"]).merge, limit=200_000)
+        self._merger = PairMerger(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        self._by_piece = RecentWords(self._encode_pieces, limit=200_000)
         self._by_word = RecentWords(self._encode_words, limit=300_000)
 
-    def _split(self, word: str) -> list[str]:
-        word = word if word.isascii() else unicodedata.normalize("NFC", word)
-        lowered = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()  # a final sigma has no form of its own here
-        return self._pieces.findall(lowered)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        pieces: list[list[str]] = []
-        for word in words:
-            parts = self._special_pattern.split(word) if "<|" in word else [word]
-            pieces.append(list(chain.from_iterable([p] if p in self._special else self._split(p) for p in parts)))
-        known = {t: i.to_bytes(4, "little") for t, i in self._special.items()}
-        ids = iter(self._by_piece.look_up(list(chain.from_iterable(pieces))))
-        return (b"".join(known.get(p, i) for p, i in zip(w, islice(ids, len(w)))) for w in pieces)
+    def _pieces_of(self, word: str, lowered: str) -> tuple[str, ...]:
+        if lowered.isalpha():
+            return (lowered,)
+        if lowered[-1:] in PUNCTUATION and lowered[:-1].isalpha():
+            return lowered[:-1], lowered[-1]
+        if "<|" not in word:
+            return tuple(self._pieces.findall(lowered))
+        parts = self._special_pattern.split(word)
+        return tuple(chain.from_iterable([p] if p in self._special else self._pieces.findall(_lower(p)) for p in parts))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return look_up_parts(self._by_piece, list(map(self._pieces_of, words, _lower("\n".join(words)).split("\n")))) if words else []
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        merged = self._merger.merge(pieces)
+        return [self._special[p].to_bytes(4, "little") if p in self._special else i for p, i in zip(pieces, merged)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""

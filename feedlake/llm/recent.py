@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 
 class RecentWords:
@@ -27,5 +28,17 @@ class RecentWords:
             found = [values[w] if f is None else f for w, f in zip(words, found)]
             if len(self._new) > self._limit:
                 self._old, self._new = self._new, {}
-            self._new.update((w, v) for w, v in values.items() if len(w) <= self._longest)
+            for word in [w for w in unknown if len(w) > self._longest]:
+                del values[word]
+            self._new.update(values)
         return found
+
+
+def look_up_parts(cache: RecentWords, parts: list[tuple[str, ...]]) -> list[bytes]:
+    """The joined values of the parts of every word."""
+    values = cache.look_up(list(chain.from_iterable(parts)))
+    out, at = [], 0
+    for part in parts:
+        out.append(values[at] if len(part) == 1 else b"".join(values[at : at + len(part)]))
+        at += len(part)
+    return out
