@@ -7,8 +7,10 @@ rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.time import seconds_between
@@ -55,6 +57,39 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, threshold: int = 1000)
     )
 
 
+def retention_loss(messages: DataFrame, commits: DataFrame, retention: str, now: Column) -> DataFrame:
+    """Per (consumer_group, topic) of the commits: messages that expired, and those lost because the group had not read them.
+
+    A message expires ``retention`` after its timestamp; those that have by ``now``
+    count.  A group had read one if a commit made before it expired lies above its
+    offset.  The greatest commit so far is carried from hour to hour, so a busy
+    partition is searched in hourly pieces.
+    """
+    place = ["consumer_group", "topic", "partition"]
+    once = messages.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("sent_at"))
+    expired = once.withColumn("at", F.col("sent_at") + F.expr(f"INTERVAL {retention}")).where(F.col("at") <= now)
+    groups = commits.select("consumer_group", "topic").distinct()
+    marks = commits.select(*place, F.col("committed_at").alias("at"), F.col("committed_offset").alias("read_to"))
+    both = expired.join(groups, "topic").unionByName(marks, allowMissingColumns=True).withColumn("hour", F.date_trunc("hour", "at"))
+    hours = both.groupBy(*place, "hour").agg(F.max("read_to").alias("in_hour"))
+    earlier = Window.partitionBy(*place).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(*place, "hour", F.max("in_hour").over(earlier).alias("carried"))
+    # The default frame holds all rows of the same instant, so a commit at the moment of expiry counts.
+    so_far = F.max("read_to").over(Window.partitionBy(*place, "hour").orderBy("at"))
+    judged = both.withColumn("so_far", so_far).where(F.col("offset").isNotNull()).join(carried, [*place, "hour"])
+    lost = F.coalesce(F.greatest("so_far", "carried") <= F.col("offset"), F.lit(True))
+    counts = judged.groupBy("consumer_group", "topic").agg(
+        F.count(F.lit(1)).alias("expired"),
+        F.count_if(lost).alias("lost"),
+        F.min(F.when(lost, F.col("sent_at"))).alias("first_lost_at"),
+        F.max(F.when(lost, F.col("sent_at"))).alias("last_lost_at"),
+    )
+    return groups.join(counts, ["consumer_group", "topic"], "left").select(
+        "consumer_group", "topic", F.coalesce("expired", F.lit(0)).alias("expired"), F.coalesce("lost", F.lit(0)).alias("lost"),
+        (F.col("lost") / F.col("expired")).alias("lost_share"), "first_lost_at", "last_lost_at",
+    )
+
+
 def with_latency(df: DataFrame, start_col: str = "event_ts", end_col: str = "ingest_ts") -> DataFrame:
     """Rows with a known ``end_col`` and their ``latency`` in seconds (may be negative)."""
     return df.where(F.col(end_col).isNotNull()).withColumn("latency", seconds_between(start_col, end_col))
@@ -73,13 +108,18 @@ def latency_report(df: DataFrame, by: Sequence[str] = ("league",), slo_s: float
         F.max("latency").alias("max_s"),
         F.avg((F.col("latency") > F.lit(slo_s)).cast("double")).alias("share_over_slo"),
     )
-    pct = exact_percentiles(lat, by, "latency", (50, 99))
-    return stats.join(pct, list(by)).select(
+    pct = exact_percentiles(lat, by, "latency", (50, 99)).withColumnsRenamed({c: f"{c}__p" for c in by})
+    return stats.join(pct, _same(by, "__p")).select(
         *by, "updates", F.col("p50").alias("p50_s"), F.col("p99").alias("p99_s"), "max_s", "share_over_slo",
         (F.col("p99") > F.lit(slo_s)).alias("slo_breach"),
     )
 
 
+def _same(columns: Sequence[str], suffix: str) -> Column:
+    """Whether columns equal those with the suffix, null matching null."""
+    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"{c}{suffix}")) for c in columns])
+
+
 def latency_quantiles(df: DataFrame, by: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Approximate P50, P95 and P99 latency per group in one streaming-friendly pass.
 
@@ -98,7 +138,6 @@ def exact_percentiles(
     by: Sequence[str],
     value: str,
     percents: Sequence[int],
-    bucket_width: float = 0.001,
 ) -> DataFrame:
     """Exact percentiles per group without gathering a group's values in one task.
 
@@ -106,12 +145,15 @@ def exact_percentiles(
     it: the r-th smallest with ``r = ceil(X * n / 100)``.  Pass one counts rows
     per (group, value bucket) -- a partial aggregate, so a hot group costs one
     counter per bucket -- and finds, by running sums over the buckets, the
-    bucket holding each target rank.  Pass two reads only the rows of those
+    bucket holding each target rank.  Buckets widen with the value (by 1/4096 of
+    it), so that even times from bad clocks fall into some hundred thousand at
+    most.  Pass two reads only the rows of those
     buckets, counts them per distinct value, and picks the exact value.  The
     result has one row per group with a column ``p<X>`` per percent.
     """
     keys = list(by)
-    bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
+    size = F.floor(F.log1p(F.abs(value)) * 4096).cast("long")
+    bucket = F.when(F.col(value) >= 0, size).otherwise(-size - 1)
     hist = df.groupBy(*keys, bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     running = hist.withColumns(
         {
@@ -126,7 +168,8 @@ def exact_percentiles(
     targets = ranked.where((F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("n") < F.col("rank"))).select(
         *keys, "bucket", "pct", (F.col("rank") - (F.col("cum") - F.col("n"))).alias("rank_in_bucket")
     )
-    rows = df.select(*keys, F.col(value), bucket.alias("bucket")).join(targets, [*keys, "bucket"])
+    targets = targets.withColumnsRenamed({c: f"{c}__t" for c in [*keys, "bucket"]})
+    rows = df.select(*keys, F.col(value), bucket.alias("bucket")).join(targets, _same([*keys, "bucket"], "__t"))
     per_value = rows.groupBy(*keys, "pct", "rank_in_bucket", value).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys, "pct").orderBy(value)
     picked = per_value.withColumn("cum", F.sum("c").over(w)).where(

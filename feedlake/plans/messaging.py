@@ -15,6 +15,8 @@ from feedlake.operators import messages as msg
 from feedlake.operators import reports
 from feedlake.session import run_dir
 from feedlake.sources import tables
+#: How long the internal topics keep a message.
+RETENTION = "12 hours"
 
 DECODED_COLUMNS = [
     "event_uid", "event_ts", "ingest_ts", "league", "game_id", "team_id",
@@ -119,6 +121,14 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def retention_loss_report(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that expired from the internal topics before a consumer group had read them."""
+    commits = tables.offset_commits(spark, root)
+    now = commits.select(F.max("committed_at")).scalar()
+    messages = msg.select_topics(tables.odds_messages(spark, root))
+    return reports.retention_loss(messages, msg.select_topics(commits), RETENTION, now)
+
+
 def decoded_vendor(spark: SparkSession, root: str) -> DataFrame:
     """Vendor messages on the league event topics (not dead letters), decoded."""
     vendor = msg.select_topics(tables.vendor_messages(spark, root), msg.VENDOR_TOPIC_PATTERN)
@@ -279,3 +289,15 @@ SELECT p.consumer_group, p.topic, count(pl.partition) AS partitions, coalesce(su
   count(*) FILTER (WHERE pl.uncommitted) AS uncommitted_partitions, coalesce(sum(pl.lag), 0) > 1000 AS over_threshold
 FROM pairs p LEFT JOIN pl ON pl.consumer_group = p.consumer_group AND pl.topic = p.topic
 GROUP BY p.consumer_group, p.topic"""
+
+RETENTION_LOSS_REPORT_SQL = """WITH c AS (SELECT * FROM offset_commits
+  WHERE regexp_matches(topic, '^odds\\.updates\\.internal\\.[^.]+$') AND NOT ends_with(topic, '.dlq')),
+m AS (SELECT topic, partition, "offset", min("timestamp") AS t FROM odds_messages GROUP BY topic, partition, "offset"
+  HAVING min("timestamp") + INTERVAL 12 HOUR <= (SELECT max(committed_at) FROM offset_commits)),
+j AS (SELECT g.consumer_group, g.topic, m.t, m.t IS NOT NULL AND NOT EXISTS (SELECT 1 FROM c WHERE c.consumer_group = g.consumer_group
+    AND c.topic = m.topic AND c.partition = m.partition AND c.committed_at <= m.t + INTERVAL 12 HOUR AND c.committed_offset > m."offset") AS lost
+  FROM (SELECT DISTINCT consumer_group, topic FROM c) g LEFT JOIN m ON m.topic = g.topic)
+SELECT consumer_group, topic, count(t) AS expired, count(*) FILTER (WHERE lost) AS lost,
+  CASE WHEN count(t) > 0 THEN count(*) FILTER (WHERE lost) / count(t) END AS lost_share,
+  make_timestamp(epoch_us(min(t) FILTER (WHERE lost))) AS first_lost_at, make_timestamp(epoch_us(max(t) FILTER (WHERE lost))) AS last_lost_at
+FROM j GROUP BY consumer_group, topic"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import curation, markets, messaging, records, reports
+from feedlake.plans import curation, markets, messaging, records, reports, settlements, timelines
 from oracle import assert_same
 
 CASES = [
@@ -57,6 +57,12 @@ CASES = [
     (reports.quarantine_bad_rows, reports.QUARANTINE_BAD_ROWS_SQL),
     (reports.silver_bronze_reconciliation, reports.SILVER_BRONZE_RECONCILIATION_SQL),
     (reports.revision_stats, reports.REVISION_STATS_SQL),
+    (messaging.retention_loss_report, messaging.RETENTION_LOSS_REPORT_SQL),
+    (settlements.settlement_latency_report, settlements.SETTLEMENT_LATENCY_REPORT_SQL),
+    (settlements.two_sided_settlement_audit, settlements.TWO_SIDED_SETTLEMENT_AUDIT_SQL),
+    (settlements.price_calibration_map, settlements.PRICE_CALIBRATION_MAP_SQL),
+    (timelines.price_history_intervals, timelines.PRICE_HISTORY_INTERVALS_SQL),
+    (timelines.event_price_impact, timelines.EVENT_PRICE_IMPACT_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in CASES]
