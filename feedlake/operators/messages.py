@@ -309,18 +309,24 @@ def publish_fields(
     ).drop("__kept")
 
 
-def error_headers(df: DataFrame, stage: str) -> Column:
-    """Headers carrying a dead row's error context: error, stage and origin position."""
+def error_context(
+    error: Column | str, stage: str, topic: str = "topic", partition: str = "partition", offset: str = "offset"
+) -> Column:
+    """Headers that tell why, at which stage and from which position a message was set aside."""
     entries = [
-        ("error", F.col("error")),
+        ("error", F.col(error) if isinstance(error, str) else error),
         ("stage", F.lit(stage)),
-        ("topic", F.col("topic")),
-        ("partition", F.col("partition").cast("string")),
-        ("offset", F.col("offset").cast("string")),
+        ("topic", F.col(topic)),
+        ("partition", F.col(partition).cast("string")),
+        ("offset", F.col(offset).cast("string")),
     ]
-    extra = F.array(*[F.struct(F.lit(k).alias("key"), c.cast("binary").alias("value")) for k, c in entries])
+    return F.array(*[F.struct(F.lit(k).alias("key"), c.cast("binary").alias("value")) for k, c in entries])
+
+
+def error_headers(df: DataFrame, stage: str) -> Column:
+    """A dead row's own headers, followed by its error context."""
     existing = F.coalesce(F.col("headers"), F.array().cast(df.schema["headers"].dataType))
-    return F.concat(existing, extra)
+    return F.concat(existing, error_context("error", stage))
 
 
 def split_dead_letters(decoded: DataFrame, dlq_topic: str, stage: str) -> tuple[DataFrame, DataFrame]:

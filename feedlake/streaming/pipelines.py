@@ -33,6 +33,7 @@ from feedlake.streaming import sinks
 # BRONZE_TRIGGER to land continuously, closing files every 60 seconds).
 BRONZE_RECORDS_PER_FILE = 10_000
 BRONZE_TRIGGER = {"processingTime": "60 seconds"}
+INTERNAL_DLQ_TOPIC = "odds.updates.internal.dlq"
 
 
 def internal_updates(stream: DataFrame, keep: Sequence[str] = ("timestamp",)) -> tuple[DataFrame, DataFrame]:
@@ -359,7 +360,8 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
 
     Priced rows go to ``odds.updates.internal.<league>``; unpriced ones to the
     internal dead-letter topic with error 'unpriced'.  Events that failed decoding
-    go there too, with their reason and their key and value unchanged.
+    go there too, with their reason and their key and value unchanged.  Headers of
+    dead letters hold the error context.
     """
     record = F.struct(
         F.concat(F.lit("ve-"), F.col("event_id").cast("string")).alias("event_uid"),
@@ -370,8 +372,10 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("source_partition"),
         F.lit(None).cast("long").alias("source_offset"),
     )
-    priced_ok = F.col("odds").isNotNull() & F.col("league").isNotNull()
     failed = F.col("decode_error").isNotNull()
+    priced_ok = ~failed & F.col("odds").isNotNull() & F.col("league").isNotNull()
+    error = F.coalesce("decode_error", F.when(~priced_ok, F.lit("unpriced")))
+    context = msg.error_context(error, "enrich", "vendor_topic", "vendor_partition", "vendor_offset")
     fields = ("league", "game_id", "player_id", "model_version")
     headers = F.filter(
         F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).cast("binary").alias("value")) for n in fields]),
@@ -381,9 +385,9 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
         F.when(failed, F.col("raw_key")).otherwise(F.col("game_id").cast("binary")).alias("key"),
         F.when(failed, F.col("raw_value")).otherwise(F.to_json(record).cast("binary")).alias("value"),
         F.when(priced_ok, F.concat(F.lit("odds.updates.internal."), F.col("league")))
-        .otherwise(F.lit("odds.updates.internal.dlq")).alias("topic"),
-        headers.alias("headers"),
-        F.coalesce("decode_error", F.when(~priced_ok, F.lit("unpriced"))).alias("error"),
+        .otherwise(F.lit(INTERNAL_DLQ_TOPIC)).alias("topic"),
+        F.when(error.isNotNull(), context).otherwise(headers).alias("headers"),
+        error.alias("error"),
         "vendor_topic", "vendor_partition", "vendor_offset",
         "home_team_id", "away_team_id", "scheduled_start", "game_status", "team_city", "team_name", "roster_team_id",
     )
