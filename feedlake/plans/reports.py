@@ -84,10 +84,11 @@ def quarantine(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Write the raw rows normalization rejects, with the reason, as Parquet partitioned by landing dt.
 
     Returns the quarantined rows read back.  Quarantined plus normalized rows
-    equal the input row count.
+    equal the input row count.  Small days get one file; adaptive execution
+    spreads a day with very many rejected rows over several tasks.
     """
     _good, rejected = nz.split_rejected(raw)
-    rejected.repartition("dt").write.option("compression", "zstd").partitionBy("dt").parquet(out_root)
+    rejected.hint("rebalance", "dt").write.option("compression", "zstd").partitionBy("dt").parquet(out_root)
     schema = rejected.schema
     return spark.read.schema(schema).option("basePath", out_root).parquet(out_root).select(*RAW_COLUMNS, "reason")
 

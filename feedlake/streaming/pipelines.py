@@ -165,15 +165,17 @@ def publish_topics(stream: DataFrame, sink_root: str, checkpoint: str, trigger:
     """Write non-tombstone internal messages to their public topic, as a file-backed topic sink.
 
     Each micro-batch is written to its own batch folder, partitioned by
-    destination topic and sorted by key and offset within each file, so a key's
-    records keep offset order; a replayed batch replaces its folder.
+    destination topic and sorted by key and offset, so a key's records keep
+    offset order; a key with very many records continues in the next file, in
+    the order of file names.  A replayed batch replaces its folder.
     """
     rows = msg.drop_tombstones(msg.select_topics(stream)).select(
         msg.public_topic("topic").alias("topic"), "key", "value", "headers", "partition", "offset"
     )
 
     def prepare(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.repartition("topic", "key").sortWithinPartitions("topic", "key", "partition", "offset")
+        order = ("topic", "key", "partition", "offset")
+        return batch.repartitionByRange(*order).sortWithinPartitions(*order)
 
     writer = rows.writeStream.foreachBatch(sinks.batch_folders(sink_root, prepare, ("topic",)))
     return sinks.run(writer, checkpoint, trigger)
