@@ -1,18 +1,21 @@
 """Main text of web pages, found by the template that pages of one host share.
 
 A page is read as a tree of elements, and an element is known by its path: the names and
-classes from the root down.  Paths that occur equally often on each page of a host form
-an equivalence class.  Classes whose paths occur once on most pages and lie within each
-other are the host's template; the part of it that holds most of the running text is the
-slot that the article fills.
+classes from the root down.  Elements and texts that occur once on most pages of a host
+are its template.  The innermost template element that holds practically all running text
+is the slot that the article fills.  A page's main text is all its text but the template's
+own and that of menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from heapq import nlargest
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,9 @@ from feedlake.llm.storage import read
 #: Share of a host's pages on which a part of its template occurs.
 TEMPLATE_SHARE = 0.5
 #: Share of the running text that the article's slot holds.
-SLOT_SHARE = 0.5
+SLOT_SHARE = 0.9
+#: On fewer pages, a text is repeated by chance.
+TEMPLATE_PAGES = 3
 
 #: Elements within a line of text.
 INLINE = frozenset(
@@ -32,8 +37,10 @@ INLINE = frozenset(
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to an article.
-ASIDE = frozenset("head nav header footer aside form button select menu dialog iframe object video audio canvas map fieldset".split())
-#: Words in an element's class, id or role that mark it as no part of an article.
+ASIDE = frozenset("head nav header footer aside button select menu dialog iframe object video audio canvas map".split())
+#: Elements that belong to no article unless they enclose it.
+FORMS = frozenset("form fieldset".split())
+#: Words in an element's class, id or role that hint that it is no part of an article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related reply replies share sharing "
@@ -41,6 +48,8 @@ ASIDE_WORDS = frozenset(
 )
 #: Elements that can hold an article.
 CONTAINERS = frozenset("article body center div main section table tbody td tr".split())
+#: Elements whose class, id or role says nothing about what they hold.
+UNHINTED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -51,25 +60,50 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\s(?:hidden(?:[\s=/]|$)|style\s*=\s*(?:"[^"]*?display\s*:\s*none|'[^']*?display\s*:\s*none))""", re.IGNORECASE)
 
 
-def read_page(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
-    """The text blocks of a page outside its asides, each with its path, and how often every path occurs.
+class Hint(NamedTuple):
+    """An element that is likely no part of an article, and whether only a word in its class, id or role says so."""
 
-    White space within a block is one space.
-    """
-    blocks: list[tuple[str, str]] = []
-    paths: dict[str, int] = defaultdict(int)
+    path: str
+    by_word: bool
+
+
+class Block(NamedTuple):
+    """A text, the name of its element, and the hints on the elements around it from the outside in."""
+
+    name: str
+    text: str
+    hints: tuple[Hint, ...]
+
+
+class Page(NamedTuple):
+    """Text blocks outside of asides; and by path how often it occurs, and the letters in it that no hint further inside concerns."""
+
+    blocks: list[Block]
+    paths: dict[str, int]
+    letters: dict[str, int]
+
+
+def read_page(html: str) -> Page:
+    """Read a page's elements and texts.  White space within a block is one space."""
+    blocks: list[Block] = []
+    paths: dict[str, int] = defaultdict(int, {"": 1})
+    letters: dict[str, int] = defaultdict(int)
     seen: dict[str, int] = defaultdict(int)
-    open_elements: list[tuple[str, str, bool]] = [("", "", False)]
+    open_elements: list[tuple[str, str, bool, tuple[Hint, ...]]] = [("", "", False, ())]
     line: list[str] = []
 
     def end_block() -> None:
         if line:
-            _, path, aside = open_elements[-1]
+            name, _, aside, hints = open_elements[-1]
             if not aside and (text := " ".join(unescape("".join(line)).split())):
-                blocks.append((path, text))
+                blocks.append(Block(name, text, hints))
+                for _, path, _, _ in reversed(open_elements):
+                    letters[path] += len(text)
+                    if hints and path == hints[-1].path:
+                        break
             line.clear()
 
     at = 0
@@ -93,71 +127,131 @@ def read_page(html: str) -> tuple[list[tuple[str, str]], dict[str, int]]:
                     break
         if not markup[2] and name not in EMPTY:
             named = " ".join("".join(x) for x in _NAMES.findall(markup[4])) if markup[4] else ""
-            _, path, aside = open_elements[-1]
-            path = f"{path}/{name}" + (f".{re.sub(r'[0-9]+', '0', named)}" if named else "")
+            _, path, aside, hints = open_elements[-1]
+            path = f"{path}/{name}" + (f".{re.sub(r'[0-9]+', '0', named).replace('/', '|')}" if named else "")
             if name in CONTAINERS:  # those of one name side by side are told apart by their order
                 seen[path] += 1
                 path += f":{seen[path]}" if seen[path] > 1 else ""
-            words = {w.lower() for w in _WORDS.findall(named)} if named else ()
-            aside = aside or name in ASIDE or (name not in ("body", "main", "article") and not ASIDE_WORDS.isdisjoint(words)) or bool(markup[4] and _HIDDEN.search(markup[4]))
             paths[path] += 1
-            open_elements.append((name, path, aside))
+            if name in FORMS or (markup[4] and _HIDDEN.search(markup[4])):
+                hints += (Hint(path, False),)
+            elif named and name not in UNHINTED and not ASIDE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(named)):
+                hints += (Hint(path, True),)
+            open_elements.append((name, path, aside or name in ASIDE or bool(hints), hints))
     line.append(html[at:])
     end_block()
-    return blocks, paths
+    return Page(blocks, paths, letters)
+
+
+def _mark(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _text_marks(blocks: list[Block]) -> list[int | None]:
+    """A mark for each text that can be part of a template: it is all that a container holds itself."""
+    return [_mark(b.name, b.text) if b.name in CONTAINERS else None for b in blocks]
 
 
-_STATISTICS = "host string, path string, pages long, once long, vector long, letters long"
+_STATISTICS = "host string, path string, text long, once long, letters long, hinted long, least long, most long"
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and path: pages with it, pages with it once, its occurrence vector as a hash, and its text."""
+    """For each host, the pages that hold a path or a text once.
+
+    Paths come with their letters and hints.  Texts come with the least and the greatest mark
+    of the three longest other texts around them, which are equal if all those pages are copies.
+    """
     for batch in batches:
-        total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-        for host, mark, html in zip(*(batch.column(c).to_pylist() for c in ("host", "mark", "html"))):
-            blocks, paths = read_page(html)
-            for path, n in paths.items():
-                entry = total[host, path]
-                entry[0] += 1
-                entry[1] += n == 1
-                entry[2] ^= (mark * (2 * n + 1)) & (2**63 - 1)
-            for path, text in blocks:
-                total[host, path][3] += len(text)
+        total: dict[tuple[str, str, int | None], list[int]] = {}
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            page = read_page(html)
+            hinted = {h.path for b in page.blocks for h in b.hints}
+            for path, n in page.paths.items():
+                entry = total.setdefault((host, path, None), [0, 0, 0, 0, 0])
+                entry[0] += n == 1
+                entry[1] += page.letters.get(path, 0)
+                entry[2] |= path in hinted
+            marks = _text_marks(page.blocks)
+            counts = Counter(marks)
+            longest = nlargest(4, {b.text for b in page.blocks}, key=lambda t: (len(t), t))
+            around: dict[str, int] = {}
+            for block, mark in zip(page.blocks, marks):
+                if mark is not None and counts[mark] == 1:
+                    left_out = block.text if block.text in longest else ""
+                    if left_out not in around:
+                        around[left_out] = _mark(*[t for t in longest if t != left_out][:3])
+                    entry = total.setdefault((host, "", mark), [0, 0, 0, around[left_out], around[left_out]])
+                    entry[0] += 1
+                    entry[3:] = min(entry[3], around[left_out]), max(entry[4], around[left_out])
         rows = [(*key, *entry) for key, entry in total.items()]
-        kinds = (pa.string(), pa.string(), *[pa.int64()] * 4)
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["host", "path", "pages", "once", "vector", "letters"])
+        names = [c.split()[0] for c in _STATISTICS.split(", ")]
+        kinds = (pa.string(), pa.string(), *[pa.int64()] * 6)
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+
+
+def _encloses(path: str, other: str) -> bool:
+    return other == path or other.startswith(path + "/")
 
 
-def _find_slot(template_share: float, slot_share: float):
+_TEMPLATE = "host string, slot string, asides array<string>, texts array<long>"
+
+
+def _describe_template(template_share: float, slot_share: float):
     def run(group: pa.Table) -> pa.Table:
-        """Follow the template's classes inwards while one part holds most of the running text."""
+        """Follow the template inwards while one element holds practically all running text; and list its asides and texts.
+
+        It starts at the hinted element with most text, if that has more than all without hints: such an element encloses the article.
+        """
         rows = group.to_pylist()
-        pages = max(r["pages"] for r in rows)
-        classes: dict[int, list[str]] = defaultdict(list)
-        for r in rows:
-            if r["once"] == r["pages"] >= template_share * pages:
-                classes[r["vector"]].append(r["path"])
-        template = {path for paths in classes.values() for path in paths}
-        within = lambda path: sum(r["letters"] for r in rows if r["path"] == path or r["path"].startswith(path + "/"))
-        slot = ""
+        pages = max(r["once"] for r in rows)
+        rows = [r for r in rows if r["once"] >= template_share * pages]
+        elements = {r["path"]: r for r in rows if r["text"] is None}
+        letters = lambda path: elements[path]["letters"] if path in elements else 0
+        slot = max(["", *sorted(p for p in elements if elements[p]["hinted"])], key=letters)
         while True:
-            parts = [p for p in template if p.startswith(slot + "/") and re.split(r"[./:]", p[len(slot) + 1 :])[0] in CONTAINERS | {"html"}]
-            parts = [p for p in parts if "/" not in p[len(slot) + 1 :] and within(p) > slot_share * within(slot)]
-            if not parts:
+            parts = [p for p in elements if p.startswith(slot + "/") and "/" not in p[len(slot) + 1 :] and re.split("[.:]", p[len(slot) + 1 :])[0] in CONTAINERS | {"html"} and not elements[p]["hinted"]]
+            part = max(parts, key=letters, default=None)
+            if part is None or not letters(part) or letters(part) < slot_share * letters(slot):
                 break
-            slot = max(parts, key=within)
-        return pa.table({"host": group["host"][:1], "slot": pa.array([slot])})
+            slot = part
+        several = "" in elements and elements[""]["once"] > 1
+        asides = [p for p, r in elements.items() if several and r["hinted"] and not _encloses(p, slot) and r["letters"] < letters(slot)]
+        texts = [r["text"] for r in rows if r["text"] is not None]
+        columns = [group["host"][:1], pa.array([slot]), pa.array([asides], pa.list_(pa.string())), pa.array([texts], pa.list_(pa.int64()))]
+        return pa.table(columns, ["host", "slot", "asides", "texts"])
 
     return run
 
 
+def _main_text(html: str, slot: str, asides: list[str], texts: list[int]) -> str:
+    """A page's text without its host's template texts and without hinted elements that hold a small part of it.
+
+    Within the slot of an article, a word in a class, id or role counts only for elements of the template.
+    """
+    blocks = read_page(html).blocks
+    if texts:
+        template = set(texts)
+        blocks = [b for b, mark in zip(blocks, _text_marks(blocks)) if mark not in template]
+    held: dict[str, int] = defaultdict(int)
+    for block in blocks:
+        for hint in block.hints:
+            held[hint.path] += len(block.text)
+    total = sum(len(b.text) for b in blocks)
+    article = re.split("[.:]", slot.rpartition("/")[2])[0] not in ("", "html", "body")
+
+    def goes(hint: Hint) -> bool:
+        if _encloses(hint.path, slot):
+            return False
+        return hint.path in asides or (not (hint.by_word and article and _encloses(slot, hint.path)) and 2 * held[hint.path] < total)
+
+    gone = {h for h in {h for b in blocks for h in b.hints} if goes(h)}
+    return " ".join(b.text for b in blocks if gone.isdisjoint(b.hints))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for slot, html in zip(batch.column("slot").to_pylist(), batch.column("html").to_pylist()):
-            blocks, _ = read_page(html)
-            inside = [text for path, text in blocks if path == slot or path.startswith(slot + "/")]
-            texts.append(" ".join(inside or [text for _, text in blocks]))
+        given = (batch.column(c).to_pylist() for c in ("html", "slot", "asides", "texts"))
+        texts = [_main_text(html, slot or "", asides or [], marks or []) for html, slot, asides, marks in zip(*given)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -166,16 +260,17 @@ def extract_main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE,
 
     Reads `page_id`, `url` and `html` (null: empty) and returns page_id, url and text, one
     row per input row.  Blocks are joined by one space in page order; a page without text
-    gives an empty one.  Pages without a readable host share one template.  A page that
-    lacks its host's article slot gives all its text outside menus and the like.
+    gives an empty one.  Pages without a readable host share one template.  A text that
+    most pages of a host repeat goes, unless those pages are copies of each other.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"//([^/?#]+)", 1))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     pages = pages.withColumn("host", host)
-    seen = pages.select("host", F.xxhash64("page_id", "url").alias("mark"), "html").mapInArrow(_statistics, _STATISTICS)
-    total = seen.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "once")), F.bit_xor("vector").alias("vector"), F.sum("letters").alias("letters"))
-    slots = total.groupBy("host").applyInArrow(_find_slot(template_share, slot_share), "host string, slot string")
-    return pages.join(slots, "host", "left").select("page_id", "url", F.coalesce("slot", F.lit("")).alias("slot"), "html").mapInArrow(_extract, "page_id long, url string, text string")
+    seen = pages.select("host", "html").mapInArrow(_statistics, _STATISTICS).groupBy("host", "path", "text")
+    total = seen.agg(*(F.sum(c).alias(c) for c in ("once", "letters")), F.max("hinted").alias("hinted"), F.min("least").alias("least"), F.max("most").alias("most"))
+    total = total.where(F.col("text").isNull() | ((F.col("least") < F.col("most")) & (F.col("once") >= TEMPLATE_PAGES)))
+    templates = total.groupBy("host").applyInArrow(_describe_template(template_share, slot_share), _TEMPLATE)
+    return pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "asides", "texts").mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

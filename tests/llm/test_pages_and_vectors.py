@@ -27,6 +27,18 @@ def test_main_text_by_template(spark):
     assert texts == {i: f"T{i} One & two{i} ab c d" for i in range(6)} | {6: "", 7: "plain"}
 
 
+def _main_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = maintext.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_keeps_all_parts_side_by_side(spark):
+    section = "<section><p>Part {0} of page {1} tells a story.</p></section>"
+    pages = ["<html><body><h1>Title {1}</h1><div class=content>".replace("{1}", str(i)) + "".join(section.format(k, i) for k in range(3 if i % 3 == 0 else 1)) + "</div></body></html>" for i in range(9)]
+    assert _main_texts(spark, pages) == [" ".join([f"Title {i}", *(f"Part {k} of page {i} tells a story." for k in range(3 if i % 3 == 0 else 1))]) for i in range(9)]
+
+
 def _vectors(spark):
     pick = np.random.default_rng(2)
     base = pick.standard_normal((300, 20))
