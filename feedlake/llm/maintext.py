@@ -137,7 +137,7 @@ def read_page(html: str) -> Page:
                 hints += (Hint(path, False),)
             elif named and name not in UNHINTED and not ASIDE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(named)):
                 hints += (Hint(path, True),)
-            open_elements.append((name, path, aside or name in ASIDE or bool(hints), hints))
+            open_elements.append((name, path, aside or name in ASIDE, hints))
     line.append(html[at:])
     end_block()
     return Page(blocks, paths, letters)

@@ -39,6 +39,16 @@ def test_main_text_keeps_all_parts_side_by_side(spark):
     assert _main_texts(spark, pages) == [" ".join([f"Title {i}", *(f"Part {k} of page {i} tells a story." for k in range(3 if i % 3 == 0 else 1))]) for i in range(9)]
 
 
+def test_main_text_survives_names_that_hint_at_asides(spark):
+    page = (
+        "<html class='has-sidebar'><body><form><div class='content-with-sidebar'><div class='flex hidden lg:block'><h1>Title {0}</h1><p>Page {0} has a long enough story to tell.</p>"
+        "{1}</div></div><div class='sidebar'>Also read {0}</div></form></body></html>"
+    )
+    own = "<h2 id='related-work'>Related work</h2><section id='social-policy'><p>On policy.</p></section>"
+    texts = _main_texts(spark, [page.format(i, own if i == 2 else "") for i in range(6)])
+    assert texts == [f"Title {i} Page {i} has a long enough story to tell." + " Related work On policy." * (i == 2) for i in range(6)]
+
+
 def _vectors(spark):
     pick = np.random.default_rng(2)
     base = pick.standard_normal((300, 20))
