@@ -27,6 +27,8 @@ from feedlake.llm.storage import read
 TEMPLATE_SHARE = 0.5
 #: Share of the running text that the article's slot holds.
 SLOT_SHARE = 0.9
+#: Shorter lines within an article, such as "Summary" or "Yes", recur by chance and are not taken for template text.
+TEMPLATE_WORDS = 4
 #: On fewer pages, a text is repeated by chance.
 TEMPLATE_PAGES = 3
 
@@ -148,8 +150,8 @@ def _mark(*parts: str) -> int:
 
 
 def _text_marks(blocks: list[Block]) -> list[int | None]:
-    """A mark for each text that can be part of a template: it is all that a container holds itself."""
-    return [_mark(b.name, b.text) if b.name in CONTAINERS else None for b in blocks]
+    """A mark for each text that can be part of a template: it has some words or is all that a container holds itself."""
+    return [_mark(b.name, b.text) if b.name in CONTAINERS or b.text.count(" ") >= TEMPLATE_WORDS - 1 else None for b in blocks]
 
 
 _STATISTICS = "host string, path string, text long, once long, letters long, hinted long, least long, most long"

@@ -49,6 +49,13 @@ def test_main_text_survives_names_that_hint_at_asides(spark):
     assert texts == [f"Title {i} Page {i} has a long enough story to tell." + " Related work On policy." * (i == 2) for i in range(6)]
 
 
+def test_main_text_without_repeated_notices(spark):
+    page = "<html><body><div><p>Story {0} begins here.</p><p>Read all our stories for free today.</p><div>Join us</div><p>Story {0} ends.</p></div></body></html>"
+    assert _main_texts(spark, [page.format(i) for i in range(6)]) == [f"Story {i} begins here. Story {i} ends." for i in range(6)]
+    copies = "<html><body><p>The same story at another address.</p><p>It goes on for some time.</p><p>And it has an end too.</p><p>And here is a last word.</p><p>Seen {0}</p></body></html>"
+    assert all("The same story" in text and "a last word" in text for text in _main_texts(spark, [copies.format(i) for i in range(4)]))
+
+
 def _vectors(spark):
     pick = np.random.default_rng(2)
     base = pick.standard_normal((300, 20))
