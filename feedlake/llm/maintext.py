@@ -198,15 +198,13 @@ def _encloses(path: str, other: str) -> bool:
 _TEMPLATE = "host string, slot string, asides array<string>, texts array<long>"
 
 
-def _describe_template(template_share: float, slot_share: float):
+def _describe_template(slot_share: float):
     def run(group: pa.Table) -> pa.Table:
         """Follow the template inwards while one element holds practically all running text; and list its asides and texts.
 
         It starts at the hinted element with most text, if that has more than all without hints: such an element encloses the article.
         """
         rows = group.to_pylist()
-        pages = max(r["once"] for r in rows)
-        rows = [r for r in rows if r["once"] >= template_share * pages]
         elements = {r["path"]: r for r in rows if r["text"] is None}
         letters = lambda path: elements[path]["letters"] if path in elements else 0
         slot = max(["", *sorted(p for p in elements if elements[p]["hinted"])], key=letters)
@@ -268,10 +266,13 @@ def extract_main_text(pages: DataFrame, template_share: float = TEMPLATE_SHARE,
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"//([^/?#]+)", 1))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     pages = pages.withColumn("host", host)
+    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).withColumn("part", F.hash("host"))
     seen = pages.select("host", "html").mapInArrow(_statistics, _STATISTICS).groupBy("host", "path", "text")
     total = seen.agg(*(F.sum(c).alias(c) for c in ("once", "letters")), F.max("hinted").alias("hinted"), F.min("least").alias("least"), F.max("most").alias("most"))
-    total = total.where(F.col("text").isNull() | ((F.col("least") < F.col("most")) & (F.col("once") >= TEMPLATE_PAGES)))
-    templates = total.groupBy("host").applyInArrow(_describe_template(template_share, slot_share), _TEMPLATE)
+    total = total.where(F.col("text").isNull() | ((F.col("least") < F.col("most")) & (F.col("once") >= TEMPLATE_PAGES))).withColumn("part", F.hash("host"))
+    # Only what most pages hold is grouped by host.  By the second key, the join is no such grouping yet, so a large host's share can be split.
+    shared = total.join(sizes, ["host", "part"]).where(F.col("once") >= template_share * F.col("pages")).select("host", "path", "text", "once", "letters", "hinted")
+    templates = shared.groupBy("host").applyInArrow(_describe_template(slot_share), _TEMPLATE)
     return pages.join(templates, "host", "left").select("page_id", "url", "html", "slot", "asides", "texts").mapInArrow(_extract, "page_id long, url string, text string")
 
 

@@ -56,6 +56,24 @@ def test_main_text_without_repeated_notices(spark):
     assert all("The same story" in text and "a last word" in text for text in _main_texts(spark, [copies.format(i) for i in range(4)]))
 
 
+def test_templates_are_described_by_what_most_pages_hold(spark, monkeypatch):
+    describe = maintext._describe_template
+
+    def limited(slot_share):
+        run = describe(slot_share)
+
+        def checked(group):
+            assert group.num_rows < 10
+            return run(group)
+
+        return checked
+
+    monkeypatch.setattr(maintext, "_describe_template", limited)
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    pages = [f"<html><body><h2 id='about-{name(i)}'>About {name(i)}</h2><p>Text {i}</p></body></html>" for i in range(60)]
+    assert _main_texts(spark, pages) == [f"About {name(i)} Text {i}" for i in range(60)]
+
+
 def _vectors(spark):
     pick = np.random.default_rng(2)
     base = pick.standard_normal((300, 20))
