@@ -20,8 +20,15 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,8}",
     "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
-    "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|(?<!\d)\(\d{3}\)|(?<![\d-])\d{3}(?=[.-]))[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    "long address": r"(?<![0-9A-Za-z:.])(?=[a-fA-F:]*\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|[0-9a-fA-F]{3,4}(?::[0-9a-fA-F]{1,4}){0,6}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})?)(?![0-9A-Za-z:])",
+    "bank account": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?=(?: ?[0-9A-Z]){11}) ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-])",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{4}(?![ .-]?\d)"
+    r"|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    # Freely grouped, but not on into an address, date or card number that follows.
+    r"|\+\d(?:(?! (?:(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|\d{13}|(?:\d{4}[ -]){3}\d))[ .()/-]{0,2}\d){7,14}(?!\d)"
+    r"|(?<!\d)(?:1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    r"|(?<![\d-])(?:1[ .-])?(?:\d{3}[.-]\d{3}[ .-]?\d{4}|\d{3} \d{3}[ .-]\d{4})(?!\d)",
     "identity": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "account": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
@@ -30,6 +37,8 @@ PATTERNS = {
 _ROUNDS = 8
 #: Days from the first date on that form whole Gregorian cycles of 400 years: 189 x 773.
 _FIRST_DATE, _DAY_SIDES = "1800-01-01", (189, 773)
+#: Country code of a phone number.
+_COUNTRY = "^(?:[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[ .(-]))?"
 
 
 def _text(value: str) -> str:
@@ -88,13 +97,21 @@ def _number(value: str, key: str) -> str:
 
 
 def _date(value: str, key: str) -> str:
-    """SQL for a date in one of three forms; a text that is no date from 1800 to 2199 stays."""
-    form = f"case when {value} like '%-%' then 'yyyy-MM-dd' when {value} like '%/%' then 'dd/MM/yyyy' else 'dd.MM.yyyy' end"
+    """SQL for a date in one of the forms; a text that is no date from 1800 to 2199 stays.
+
+    With slashes, the month comes first only where the day cannot.  The pseudonym of such a
+    date is of that kind too: the permutation is repeated until it is.
+    """
     a, b = _DAY_SIDES
-    pair = _feistel(f"n div {b}", f"n % {b}", f"{a}L", f"{b}L", key)
-    moved = _let("p", pair, f"date_format(date_add(date'{_FIRST_DATE}', cast(p.l * {b} + p.r as int)), {form})")
-    day = f"datediff(cast(try_to_timestamp({value}, {form}) as date), date'{_FIRST_DATE}')"
-    return _let("n", day, f"if(n between 0 and {a * b - 1}, {moved}, {value})")
+    day_first = f"cast(split({value}, '/')[1] as int) <= 12"
+    full = f"{value} rlike '^[0-9]{{2}}[^0-9][0-9]{{2}}[^0-9]'"
+    form = f"case when {value} like '%-%' then 'yyyy-MM-dd' when {value} like '%.%' then if({full}, 'dd.MM.yyyy', 'd.M.yyyy') when {day_first} then if({full}, 'dd/MM/yyyy', 'd/M/yyyy') else if({full}, 'MM/dd/yyyy', 'M/d/yyyy') end"
+    date = lambda n: f"date_add(date'{_FIRST_DATE}', {n})"
+    pair = _feistel(f"m div {b}", f"m % {b}", f"{a}L", f"{b}L", key)
+    step = _let("p", pair, f"cast(p.l * {b} + p.r as int)")
+    moved = f"aggregate(sequence(1, if(f like 'M%', 99, 1)), n, (m, j) -> if(j > 1 and day({date('m')}) > 12, m, {step}))"
+    day = f"datediff(cast(try_to_timestamp({value}, f) as date), date'{_FIRST_DATE}')"
+    return _let("f", form, _let("n", day, f"if(n between 0 and {a * b - 1}, date_format({date(moved)}, f), {value})"))
 
 
 def _address(value: str, key: str) -> str:
@@ -103,15 +120,34 @@ def _address(value: str, key: str) -> str:
     return _let("p", pair, "concat_ws('.', p.l div 256, p.l % 256, p.r div 256, p.r % 256)")
 
 
+def _long_address(value: str, key: str) -> str:
+    """SQL for an IPv6 address in full; its short forms have the same pseudonym."""
+    groups = lambda i: f"filter(split(coalesce(get(split(lower({value}), '::'), {i}), ''), ':'), g -> g != '')"
+    zeros = f"array_repeat('0', 8 - size({groups(0)}) - size({groups(1)}))"
+    whole = f"array_join(transform(concat({groups(0)}, {zeros}, {groups(1)}), g -> lpad(g, 4, '0')), ':')"
+    return _let("h", f"sha2(concat({_text(key)}, ':', {whole}), 256)", "array_join(transform(sequence(0, 7), g -> substr(h, 4 * g + 1, 4)), ':')")
+
+
+def _bank_account(value: str, key: str) -> str:
+    """SQL for an IBAN of the same country and with the same letters; valid check digits are valid again."""
+    rest = lambda text: f"aggregate(split({text}, ''), 0, (s, c) -> if(c = '', s, if(c between '0' and '9', s * 10 + cast(c as int), s * 100 + ascii(c) - 55) % 97))"
+    check = f"lpad(98 - {rest(f"concat({_refill('substr(v, 5)', 'd')}, left(v, 2), '00')")}, 2, '0')"
+    digits = _digits("o", key)
+    changed = _let("o", "regexp_replace(substr(v, 5), '[^0-9]', '')", _let("d", digits, _refill(value, f"concat({check}, d)")))
+    return _let("v", f"replace({value}, ' ', '')", f"if({rest('concat(substr(v, 5), left(v, 4))')} = 1, {changed}, {_number(value, key)})")
+
+
 def _pseudonym(value: str, key: str) -> str:
     """SQL for the pseudonym of a match."""
     hashed = f"sha2(concat({_text(key)}, ':', lower({value})), 512)"
     secret = f"substr({hashed}, 1, length({value}))"
-    phone = f"concat(regexp_extract({value}, '^([+][0-9]+)?', 0), {_number(f'regexp_replace({value}, {_text("^[+][0-9]+")}, {_text("")})', key)})"
+    phone = f"concat(regexp_extract({value}, {_text(_COUNTRY)}, 0), {_number(f'regexp_replace({value}, {_text(_COUNTRY)}, {_text("")})', key)})"
     by_kind = {
         "email": f"concat('user.', substr({hashed}, 1, 16), '@example.com')",
         "secret": f"if({value} = upper({value}), upper({secret}), {secret})",
         "address": _address(value, key),
+        "long address": _long_address(value, key),
+        "bank account": _bank_account(value, key),
         "date": _date(value, key),
         "phone": phone,
     }
@@ -124,8 +160,8 @@ def pseudonymize(docs: DataFrame, key: str = KEY) -> DataFrame:
 
     Adds `n_replaced`, the number of values found (0 for a null text, which stays null).
     Replaced are e-mail addresses (by keyed ones at example.com), long hexadecimal secrets,
-    IPv4 addresses, valid dates, phone numbers (the country code stays), identity numbers
-    and account or card numbers of 13 to 19 digits, whose valid check digits stay valid.
+    IPv4 and IPv6 addresses, valid dates, phone numbers (the country code stays), identity
+    numbers, IBANs and account or card numbers of 13 to 19 digits; valid check digits stay valid.
     An existing column `n_replaced` is overwritten.
     """
     pattern = _text("|".join(PATTERNS.values()))

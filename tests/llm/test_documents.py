@@ -124,6 +124,23 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert len({r.text for r in numbers}) == 500
 
 
+def test_pseudonyms_of_common_forms(documents):
+    """All personal data here are made up."""
+    forms = {
+        "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "+33 1 23 45 67 89": r"\+33 \d( \d\d){4}", "+442079460958": r"\+44\d{10}", "1-800-555-0199": r"1-\d{3}-\d{3}-\d{4}",
+        "555 123 4567": r"\d{3} \d{3} \d{4}", "+49 (0)30 1234567": r"\+49 \(\d\)\d\d \d{7}", "12/31/1985": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "3/7/1985": r"\d\d?/\d\d?/\d{4}",
+        "3.7.1985": r"\d\d?\.\d\d?\.\d{4}", "DE89370400440532013000": r"DE\d{20}", "GB82 WEST 1234 5698 7654 32": r"GB\d\d WEST \d{4} \d{4} \d{4} \d\d",
+        "2001:db8::8a2e:370:7334": "([0-9a-f]{4}:){7}[0-9a-f]{4}", "2001:0DB8:0:0:0:8a2e:0370:7334": "([0-9a-f]{4}:){7}[0-9a-f]{4}",
+    }
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(documents([(i, f"see {v}, 10.0.0.1") for i, v in enumerate(forms)] + [(99, "+44 20 7946 0958 10.0.0.1")])).collect()}
+    new = [rows[i].text[4:].rpartition(", ")[0] for i in range(len(forms))]
+    for (value, form), found in zip(forms.items(), new):
+        assert re.fullmatch(form, found) and found != value, (value, found)
+    assert all(r.n_replaced == 2 for r in rows.values()) and rows[99].text.startswith(new[0] + " ") and new[-1] == new[-2]
+    for account in (new[9], new[10].replace(" ", "")):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_empty_tables(documents):
     empty = documents([])
     assert neardups.near_duplicates(empty).count() == substrings.remove_repeated_passages(empty).count() == 0
