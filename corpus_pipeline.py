@@ -29,9 +29,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
-    others = neardups.near_duplicates(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, one row stays: that with the smallest id, and among rows with this id, with the smallest hash.
+
+    Rows that repeat an id are told apart by their other columns: a different text under the same id is judged by itself.
+    """
+    rows = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
+    groups = neardups.near_duplicates(rows.select(F.col("row_hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_hash"), "component_id").distinct()
+    first = rows.select("doc_id", "row_hash").distinct().join(groups, "row_hash").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
+    return rows.join(first.select("first.row_hash"), "row_hash", "left_semi").dropDuplicates(["row_hash"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

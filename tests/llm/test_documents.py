@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from feedlake.llm import bpe, langid, neardups, packing, pseudonyms, substrings
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -47,6 +48,14 @@ def test_near_duplicates_equal_brute_force(documents, corpus):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, documents):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = documents([(1, first), (1, first), (2, second), (3, first), (3, third), (4, second + " more"), (5, ""), (6, None)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, first), (2, second), (3, third), (5, ""), (6, "")]
+
+
 def test_repeated_passages_equal_brute_force(documents, corpus):
     first, words = {}, {i: WORDS.findall(t or "") for i, t in corpus}
     for i in sorted(words):
