@@ -21,7 +21,7 @@ from feedlake.llm.storage import read
 
 #: Label of texts without letters.
 UNDETERMINED = "und"
-#: Labelled texts to learn from, about; they are picked by a hash of their ids.
+#: Labelled texts to learn each language from, about; they are picked by a hash of their ids.
 SAMPLE_TEXTS = 20_000
 #: Cost of a change of language between two words, in natural log units.
 SWITCH_PENALTY = 8.0
@@ -113,15 +113,19 @@ def _add(group: pa.Table) -> pa.Table:
 
 
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
-    """Learn from `text` and non-null `lang` of about `sample_texts` rows, spread evenly by a hash of `doc_id`.
+    """Learn from `text` and non-null `lang` of about `sample_texts` rows for each language, spread evenly by a hash of `doc_id`.
 
+    Languages with fewer rows are learned from all of them, however large the table is.
     The model has a fixed size for each language; only it reaches Spark's driver.
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
-    share = min(1.0, sample_texts / max(1, sum(r["count"] for r in sizes)))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + (share == 1)).select("text", "lang")
+    limits = [F.lit(x) for r in sizes if r["count"] > sample_texts for x in (r["lang"], int(sample_texts / r["count"] * 1_000_000))]
+    if limits:
+        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(1_000_000))
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
+    sample = labelled.select("text", "lang")
     schema = "lang string, slice int, counts binary"
     counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS))
     for row in sample.mapInArrow(_count(languages), schema).groupBy("lang", "slice").applyInArrow(_add, schema).collect():

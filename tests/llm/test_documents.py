@@ -114,6 +114,12 @@ def test_languages_of_mixed_and_odd_texts(spark, documents):
     assert nothing.first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = [(i, "this is an english text", "en") for i in range(3000)] + [(5000 + i, "это русский текст", "ru") for i in range(3)]
+    model = langid.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_texts=30)
+    assert model.languages == ["en", "ru"] and model.uses[3].tolist() == [False, True] and model.uses[1].tolist() == [True, False]
+
+
 def test_pseudonyms_keep_format_and_links(documents):
     """All personal data here are made up."""
     texts = [
