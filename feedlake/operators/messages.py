@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.contract import (
     INTERNAL_FIELDS,
     INTERNAL_TOPIC_PREFIX,
     PUBLIC_TOPIC_PREFIX,
+    RAW_TOPIC_PREFIX,
+    VENDOR_TOPIC_PREFIX,
 )
+from feedlake.functions.json import listed_with_mark, object_members
 
 # JSON kinds a payload field may have.  A JSON null is accepted for every kind.
 STRING = "string"
@@ -62,15 +65,19 @@ VENDOR_FIELDS: Mapping[str, str] = {
     "model_version": STRING,
 }
 VENDOR_REQUIRED = ("event_id", "league", "game_id")
+#: The fields that a vendor event carries in its headers too.
+VENDOR_HEADERS = ("league", "game_id", "event_id", "model_version")
 
 MALFORMED = "malformed"
 TYPE_MISMATCH = "type_mismatch"
 MISSING_REQUIRED = "missing_required"
 
+#: The headers that tell why a message was set aside, in their order.
+ERROR_CONTEXT = ("error", "stage", "topic", "partition", "offset")
+
 INTERNAL_TOPIC_PATTERN = r"^odds\.updates\.internal\.[^.]+$"
 VENDOR_TOPIC_PATTERN = r"^vendor\.raw\.events\.[^.]+$"
 
-_END_MARK = "end-of-message"
 #: Whole numbers that a typed record can hold: times in epoch milliseconds of the years 1 to 9999, 32-bit partitions.
 _RANGES = {
     "event_ts": (-62_135_596_800_000, 253_402_300_799_999),
@@ -89,9 +96,9 @@ def json_value(value: Column | str = "value") -> Column:
     element of a list, which has the end mark as its second only if nothing else follows.
     """
     v = F.col(value) if isinstance(value, str) else value
-    listed = F.try_parse_json(F.concat(F.lit("["), v.cast("string"), F.lit(f',"{_END_MARK}"]')))
-    whole = lambda a: F.when(F.try_variant_get(a, "$[1]", "string") == _END_MARK, F.variant_get(a, "$[0]", "variant"))
-    return F.get(F.transform(F.array(listed), whole), F.lit(0))
+    listed, mark = listed_with_mark(v.cast("string"))
+    whole = lambda a: F.when(F.try_variant_get(a, "$[1]", "string") == mark, F.variant_get(a, "$[0]", "variant"))
+    return F.get(F.transform(F.array(F.try_parse_json(listed)), whole), F.lit(0))
 
 
 def _kind_ok(type_name: Column, kind: str) -> Column:
@@ -233,6 +240,12 @@ def public_topic(topic: Column | str = "topic") -> Column:
     return route_topic(topic, rf"^{prefix}([^.]+)$", PUBLIC_TOPIC_PREFIX + "$1")
 
 
+def raw_topic(topic: Column | str = "topic") -> Column:
+    """'vendor.raw.events.X' to 'raw.events.X' (X without dots)."""
+    prefix = VENDOR_TOPIC_PREFIX.replace(".", r"\.")
+    return route_topic(topic, rf"^{prefix}([^.]+)$", RAW_TOPIC_PREFIX + "$1")
+
+
 def key_by(df: DataFrame, field: str = "game_id", value_col: str = "value") -> DataFrame:
     """Replace the key with the UTF-8 bytes of a top-level text field of the payload.
 
@@ -244,13 +257,15 @@ def key_by(df: DataFrame, field: str = "game_id", value_col: str = "value") -> D
     return df.withColumn("key", text.cast("binary"))
 
 
+def header_list(values: Mapping[str, Column]) -> Column:
+    """Array of (name, UTF-8 text) headers for the values that are not null."""
+    entries = [F.struct(F.lit(name).alias("key"), c.cast("binary").alias("value")) for name, c in values.items()]
+    return F.filter(F.array(*entries), lambda h: h["value"].isNotNull())
+
+
 def header_values(v: Column, fields: Sequence[str]) -> Column:
     """Array of (field, UTF-8 text) headers for the payload fields present and non-null."""
-    entries = [
-        F.struct(F.lit(name).alias("key"), F.try_variant_get(v, f"$.{name}", "string").cast("binary").alias("value"))
-        for name in fields
-    ]
-    return F.filter(F.array(*entries), lambda h: h["value"].isNotNull())
+    return header_list({name: F.try_variant_get(v, f"$.{name}", "string") for name in fields})
 
 
 def add_headers(df: DataFrame, fields: Sequence[str], value_col: str = "value") -> DataFrame:
@@ -309,20 +324,60 @@ def publish_fields(
     ).drop("__kept")
 
 
+def schema_profile(messages: DataFrame) -> DataFrame:
+    """The fields and JSON types that the messages of each topic really have, and since when.
+
+    Messages delivered more than once count once; values that are not one JSON object are left
+    out.  Messages are first counted by their whole shape, of which a topic has few, so that
+    only shapes are taken apart into fields.
+    """
+    position = ("topic", "partition", "offset")
+    shaped = messages.select(*position, "timestamp", object_members(F.col("value").cast("string")).alias("shape"))
+    once = shaped.where(F.col("shape").isNotNull()).groupBy(*position).agg(F.min(F.struct("timestamp", "shape")).alias("m"))
+    seen = lambda t0, t1: [F.min(t0).alias("first_seen"), F.max(t1).alias("last_seen")]
+    shapes = once.groupBy("topic", "m.shape").agg(F.count(F.lit(1)).alias("messages"), *seen("m.timestamp", "m.timestamp"))
+    fields = shapes.select("topic", F.inline("shape"), "messages", "first_seen", "last_seen")
+    counts = fields.groupBy("topic", "path", "json_type").agg(F.sum("messages").alias("messages"), *seen("first_seen", "last_seen"))
+    # The outermost object has no path and is in every message, so its count is the topic's.
+    everything = F.max(F.when(F.col("path").isNull(), F.col("messages"))).over(Window.partitionBy("topic"))
+    shares = counts.withColumn("share", F.col("messages") / everything).where(F.col("path").isNotNull())
+    return shares.select("topic", "path", "json_type", "messages", "share", "first_seen", "last_seen")
+
+
+def repair_event_id(value: Column | str = "value") -> Column:
+    """The message with an ``event_id`` of text, such as "E123" or "123", as a JSON integer; null if there is none to repair.
+
+    Every other field keeps its value and place. Ids beyond a signed 64-bit integer are not repaired.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    digits = F.regexp_extract(F.try_variant_get(json_value(v), "$.event_id", "string"), r"\AE?([0-9]+)\z", 1)
+    given_as_text = _field_type(json_value(v), "event_id") == "STRING"
+    number = F.when(given_as_text, digits.try_cast("bigint"))
+    changed = lambda n: F.transform_values(_object_map(v.cast("string")), lambda k, x: F.when(k == "event_id", n.cast("variant")).otherwise(x))
+    return F.transform(F.array(number), lambda n: F.when(n.isNotNull(), F.to_json(changed(n)).cast("binary")))[0]
+
+
 def error_context(
     error: Column | str, stage: str, topic: str = "topic", partition: str = "partition", offset: str = "offset"
 ) -> Column:
     """Headers that tell why, at which stage and from which position a message was set aside."""
-    entries = [
-        ("error", F.col(error) if isinstance(error, str) else error),
-        ("stage", F.lit(stage)),
-        ("topic", F.col(topic)),
-        ("partition", F.col(partition).cast("string")),
-        ("offset", F.col(offset).cast("string")),
-    ]
+    values = (
+        F.col(error) if isinstance(error, str) else error,
+        F.lit(stage),
+        F.col(topic),
+        F.col(partition).cast("string"),
+        F.col(offset).cast("string"),
+    )
+    entries = zip(ERROR_CONTEXT, values, strict=True)
     return F.array(*[F.struct(F.lit(k).alias("key"), c.cast("binary").alias("value")) for k, c in entries])
 
 
+def without_error_context(headers: Column | str = "headers") -> Column:
+    """A dead letter's headers as they were before its error context was added at their end."""
+    h = F.col(headers) if isinstance(headers, str) else headers
+    return F.slice(h, 1, F.greatest(F.size(h) - len(ERROR_CONTEXT), F.lit(0)))
+
+
 def error_headers(df: DataFrame, stage: str) -> Column:
     """A dead row's own headers, followed by its error context."""
     existing = F.coalesce(F.col("headers"), F.array().cast(df.schema["headers"].dataType))

@@ -56,12 +56,9 @@ def key_by_game(spark: SparkSession, root: str) -> DataFrame:
     return msg.key_by(tables.vendor_messages(spark, root), "game_id").select("topic", "partition", "offset", "key", "value")
 
 
-VENDOR_HEADER_FIELDS = ("league", "game_id", "event_id", "model_version")
-
-
 def add_headers(spark: SparkSession, root: str) -> DataFrame:
     """Vendor messages with league, game, event id and model version copied into headers."""
-    return msg.add_headers(tables.vendor_messages(spark, root), VENDOR_HEADER_FIELDS).select(
+    return msg.add_headers(tables.vendor_messages(spark, root), msg.VENDOR_HEADERS).select(
         "topic", "partition", "offset", "headers"
     )
 
@@ -152,6 +149,14 @@ def vendor_event_type_mix(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vendor_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and JSON type that the vendor sends on each league topic, with its share of the messages.
+
+    A new field, a field that vanishes or one that changes its type shows here before it breaks consumers.
+    """
+    return msg.schema_profile(msg.select_topics(tables.vendor_messages(spark, root), msg.VENDOR_TOPIC_PATTERN))
+
+
 def partition_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages per topic partition against the topic's mean, exposing hot keys."""
     per = tables.odds_messages(spark, root).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"))
@@ -270,6 +275,22 @@ SELECT league, event_type, count(*) AS events, count(DISTINCT game_id) AS games,
   make_timestamp(epoch_us(min(occurred_at))) AS first_seen, make_timestamp(epoch_us(max(occurred_at))) AS last_seen
 FROM g GROUP BY league, event_type"""
 
+VENDOR_SCHEMA_PROFILE_SQL = r"""WITH RECURSIVE m AS (
+  SELECT topic, partition, "offset", min("timestamp") AS t, min(try(decode(value))) AS js FROM vendor_messages
+  WHERE regexp_matches(topic, '^vendor\.raw\.events\.[^.]+$') AND NOT ends_with(topic, '.dlq') GROUP BY topic, partition, "offset"),
+o AS (SELECT topic, partition, "offset", t, CAST(js AS JSON) AS js FROM m WHERE CASE WHEN json_valid(js) THEN json_type(js) = 'OBJECT' END),
+w AS (
+  SELECT topic, partition, "offset", t, CAST(NULL AS VARCHAR) AS path, js FROM o
+  UNION ALL
+  SELECT topic, partition, "offset", t, CASE WHEN path IS NULL THEN k ELSE path || '.' || k END,
+    json_extract(js, '/' || replace(replace(k, '~', '~0'), '/', '~1'))
+  FROM (SELECT *, unnest(list_distinct(json_keys(js))) AS k FROM w WHERE json_type(js) = 'OBJECT') x),
+f AS (SELECT DISTINCT topic, partition, "offset", t, path, CASE json_type(js) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'DOUBLE' THEN 'number' ELSE 'integer' END AS json_type
+  FROM w WHERE path IS NOT NULL)
+SELECT topic, path, json_type, count(*) AS messages, count(*) / (SELECT count(*) FROM o WHERE o.topic = f.topic) AS share,
+  make_timestamp(epoch_us(min(t))) AS first_seen, make_timestamp(epoch_us(max(t))) AS last_seen FROM f GROUP BY topic, path, json_type"""
+
 PARTITION_SKEW_REPORT_SQL = """WITH p AS (SELECT topic, partition, count(*) AS messages FROM odds_messages GROUP BY topic, partition)
 SELECT topic, partition, messages, messages / sum(messages) OVER (PARTITION BY topic) AS share,
   messages / (sum(messages) OVER (PARTITION BY topic) / count(*) OVER (PARTITION BY topic)) AS skew_ratio FROM p"""

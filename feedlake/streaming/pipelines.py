@@ -19,9 +19,7 @@ from feedlake.contract import (
     INTERNAL_FIELDS,
     PUBLIC_DLQ_TOPIC,
     RAW_DLQ_TOPIC,
-    RAW_TOPIC_PREFIX,
     RECORD_COLUMNS,
-    VENDOR_TOPIC_PREFIX,
 )
 from feedlake.functions.time import parse_timestamp, utc_date, utc_hour
 from feedlake.operators import messages as msg
@@ -121,9 +119,6 @@ def publish_public(stream: DataFrame, sink_root: str, checkpoint: str, trigger:
     return sinks.run(writer, checkpoint, trigger)
 
 
-VENDOR_HEADERS = ("league", "game_id", "event_id", "model_version")
-
-
 def ingest_vendor(stream: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Vendor topics to raw topics: decode, divert failures, key by game, add headers, rename.
 
@@ -134,22 +129,19 @@ def ingest_vendor(stream: DataFrame, sink_root: str, checkpoint: str, trigger: d
     vendor = msg.select_topics(stream, msg.VENDOR_TOPIC_PATTERN)
     decoded = msg.decode_records(vendor, msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
     good_row = F.col("payload").isNotNull()
-    prefix = VENDOR_TOPIC_PREFIX.replace(".", r"\.")
-    raw_topic = msg.route_topic("topic", rf"^{prefix}([^.]+)$", RAW_TOPIC_PREFIX + "$1")
+    raw_topic = msg.raw_topic("topic")
     # Header values come from the decoded payload (integers print as their digits).
-    added = {f"h_{n}": F.col(f"payload.{n}").cast("string") for n in VENDOR_HEADERS}
+    added = {f"h_{n}": F.col(f"payload.{n}").cast("string") for n in msg.VENDOR_HEADERS}
     header_array = F.concat(
         F.coalesce(F.col("headers"), F.array().cast(stream.schema["headers"].dataType)),
-        F.filter(
-            F.array(*[F.struct(F.lit(n).alias("key"), added[f"h_{n}"].cast("binary").alias("value")) for n in VENDOR_HEADERS]),
-            lambda h: h["value"].isNotNull(),
-        ),
+        msg.header_list({n: added[f"h_{n}"] for n in msg.VENDOR_HEADERS}),
     )
     is_dead = F.col("error").isNotNull()
     out = decoded.select(
         F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
+        "timestamp",
         F.when(is_dead, F.lit(RAW_DLQ_TOPIC)).otherwise(raw_topic).alias("topic"),
         F.when(good_row, F.col("payload.game_id").cast("binary")).otherwise(F.col("key")).alias("key"),
         "value",
@@ -379,10 +371,7 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
     error = F.coalesce("decode_error", F.when(~priced_ok, F.lit("unpriced")))
     context = msg.error_context(error, "enrich", "vendor_topic", "vendor_partition", "vendor_offset")
     fields = ("league", "game_id", "player_id", "model_version")
-    headers = F.filter(
-        F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).cast("binary").alias("value")) for n in fields]),
-        lambda h: h["value"].isNotNull(),
-    )
+    headers = msg.header_list({n: F.col(n) for n in fields})
     return priced.select(
         F.when(failed, F.col("raw_key")).otherwise(F.col("game_id").cast("binary")).alias("key"),
         F.when(failed, F.col("raw_value")).otherwise(F.to_json(record).cast("binary")).alias("value"),

@@ -96,6 +96,7 @@ def test_odd_numbers_and_trailing_text_are_errors(spark):
         f'{{{good}, "event_ts": 5}}': None,
         f'{{{good}, "event_ts": 5}} junk': "malformed",
         f'{{{good}, "event_ts": 5}}{{}}': "malformed",
+        f'{{{good}, "event_ts": 5}},"end-of-message"': "malformed",
         f'{{{good}, "event_ts": 9223372036854775807}}': "type_mismatch",
         f'{{{good}, "event_ts": 5, "source_partition": 3000000000}}': "type_mismatch",
     }

@@ -33,6 +33,7 @@ CASES = [
     (messaging.dead_letter_summary, messaging.DEAD_LETTER_SUMMARY_SQL),
     (messaging.redelivery_report, messaging.REDELIVERY_REPORT_SQL),
     (messaging.vendor_event_type_mix, messaging.VENDOR_EVENT_TYPE_MIX_SQL),
+    (messaging.vendor_schema_profile, messaging.VENDOR_SCHEMA_PROFILE_SQL),
     (messaging.partition_skew_report, messaging.PARTITION_SKEW_REPORT_SQL),
     (messaging.consumer_lag, messaging.CONSUMER_LAG_SQL),
     (markets.implied_probability_job, markets.IMPLIED_PROBABILITY_SQL),
