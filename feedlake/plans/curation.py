@@ -30,6 +30,7 @@ from feedlake.plans.records import LEGACY_SQL
 from feedlake.plans.sql_parts import NORMALIZED, dated_latest_sql
 from feedlake.session import ensure_checkpoint_dir, run_dir
 from feedlake.sources import lake, tables
+from feedlake.sources.keys import SilverKeys
 from feedlake.sources.windows import days_overlapping, resolve_window, to_utc
 
 
@@ -49,8 +50,8 @@ def merge_latest(
 
     1. Keep the batch's latest revision per key and date it.
     2. Find the partitions to rewrite: those of the batch rows, plus those of
-       Silver rows whose keys occur in the batch (a semi-join that reads only
-       Silver's key column; partition columns come from folder names).
+       Silver rows whose keys occur in the batch. Silver's key table tells in which
+       partitions they may lie, and only there is Silver's key column read.
     3. Re-select the latest revision per key over those partitions' rows and
        the batch, materialize it, and overwrite exactly those partitions.
     4. Overwrite the partitions the merge left without rows (a key moved away
@@ -74,9 +75,12 @@ def merge_latest(
 
 def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by) -> DataFrame:
     silver = lake.read_silver(spark, silver_root)
+    known = SilverKeys(spark, silver_root, keys, partition_by)
+    known.catch_up()
 
     batch_keys = staged_batch.select(*keys).distinct()
-    lookup = silver.select(*keys, *partition_by)
+    near = [tuple(r) for r in known.partitions_of(batch_keys).collect()]
+    lookup = silver.where(partition_predicate(partition_by, near)).select(*keys, *partition_by)
     touched = (
         lookup
         .join(batch_keys, list(keys), "left_semi")
@@ -96,10 +100,12 @@ def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by
     # this result was computed from, so it must never be recomputed from them.
     merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by).select(*SILVER_COLUMNS).checkpoint()
 
+    known.add(staged_batch)
     lake.overwrite_partitions(merged, silver_root, partition_by)
     kept = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
     emptied = [folder for part, folder in folders.items() if part not in kept]
     lake.clear_folders(spark, emptied, merged.drop(*partition_by).schema)
+    known.settle()
     return lake.read_silver(spark, silver_root)
 
 
