@@ -89,13 +89,22 @@ def overwrite_partitions(
     ``rebalance`` hint, so adaptive execution splits an oversized partition
     over several tasks (and files) instead of one.
     """
-    clustered = df.hint("rebalance", *partition_by)
-    (
-        _writer(clustered, partition_by, max_records_per_file)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(root)
-    )
+    write_partitions(df.hint("rebalance", *partition_by), root, partition_by, max_records_per_file)
+
+
+def write_partitions(
+    df: DataFrame, root: str, partition_by: Sequence[str], max_records_per_file: int | None = None, replace: bool = True
+) -> None:
+    """As ``overwrite_partitions``, with the rows left in the tasks that hold them.
+
+    Without ``replace`` the rows are added, which is faster where many partitions are new.
+    """
+    writer = _writer(df, partition_by, max_records_per_file)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(root)
 
 
 def write_table(

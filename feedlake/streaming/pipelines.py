@@ -25,12 +25,16 @@ from feedlake.functions.time import parse_timestamp, utc_date, utc_hour
 from feedlake.operators import messages as msg
 from feedlake.operators.enrich import roster_spells, roster_team
 from feedlake.plans.curation import merge_latest
+from feedlake.sources import fs
+from feedlake.sources.lake import write_partitions
 from feedlake.streaming import sinks
 
 # Landed files close at this many records, or at each trigger (pass
 # BRONZE_TRIGGER to land continuously, closing files every 60 seconds).
 BRONZE_RECORDS_PER_FILE = 10_000
 BRONZE_TRIGGER = {"processingTime": "60 seconds"}
+#: Files at most for the few dead letters of a micro-batch.
+DEAD_LETTER_FILES = 8
 INTERNAL_DLQ_TOPIC = "odds.updates.internal.dlq"
 
 
@@ -51,42 +55,44 @@ def land_bronze(
     stream: DataFrame,
     bronze_root: str,
     dead_root: str,
-    checkpoint_root: str,
+    checkpoint: str,
     trigger: dict | None = None,
     records_per_file: int = BRONZE_RECORDS_PER_FILE,
-    salt_buckets: int = 1,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Land good updates as Parquet under league, UTC date and hour of the envelope time.
 
-    Tombstones are skipped; undecodable messages go to a dead-letter folder.
-    Both sinks are file sinks with their own commit logs, so a restart neither
-    loses nor repeats rows.  Files close at ``records_per_file`` records or at
-    each trigger.  Rows are clustered by their landing partition so that each
-    folder is written by one task; ``salt_buckets`` > 1 spreads a hot
-    partition over that many tasks (and files).
+    Tombstones are skipped; undecodable messages go to a dead-letter folder.  Each
+    micro-batch is decoded once and then written to both places, dead letters first, in
+    folders of its own delivery.  A batch counts as done when both are written; one that stopped before is
+    written again in full, over the same folders, so a restart neither loses nor repeats
+    rows.  Files close at ``records_per_file`` records or at each trigger, and an hour
+    with very many rows is written by several tasks.
     """
-    good, dead = internal_updates(msg.drop_tombstones(stream))
-    landed = good.select(*RECORD_COLUMNS, utc_date("timestamp").alias("dt"), utc_hour("timestamp").alias("hour"))
-    cluster = [F.col("league"), F.col("dt"), F.col("hour")]
-    if salt_buckets > 1:
-        cluster.append(F.pmod(F.xxhash64("event_uid", "source_offset"), F.lit(salt_buckets)))
-    landed = landed.repartition(*cluster)
-    bronze_writer = (
-        landed.writeStream.format("parquet")
-        .option("path", bronze_root)
-        .option("maxRecordsPerFile", records_per_file)
-        .option("compression", "zstd")
-        .partitionBy("league", "dt", "hour")
-    )
-    dead_rows = dead.select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "error",
-        msg.error_headers(dead, "land").alias("headers"),
-    )
-    dead_writer = dead_rows.writeStream.format("parquet").option("path", dead_root)
-    return [
-        sinks.run(bronze_writer, f"{checkpoint_root}/bronze", trigger),
-        sinks.run(dead_writer, f"{checkpoint_root}/dead", trigger),
-    ]
+    decoded = msg.decode_records(msg.drop_tombstones(msg.select_topics(stream)))
+    # Good updates need their typed payload only, dead letters only the raw message.
+    raw = {c: F.when(F.col("error").isNotNull(), F.col(c)) for c in ("key", "value", "headers")}
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delivery = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        letters = f"{dead_root}/delivery={delivery}"
+        begun_before = fs.exists(spark, letters)
+        once = batch.persist()
+        try:
+            dead = once.where(F.col("error").isNotNull())
+            dead.select("key", "value", "topic", "partition", "offset", "timestamp", "error", msg.error_headers(dead, "land").alias("headers")).coalesce(
+                DEAD_LETTER_FILES
+            ).write.mode("overwrite").parquet(letters)
+            good = msg.update_records(once)
+            landed = good.select(*RECORD_COLUMNS, utc_date("timestamp").alias("dt"), utc_hour("timestamp").alias("hour"), F.lit(delivery).alias("delivery"))
+            # Ranges of about one file's records keep an hour in one task or, if it has very many, in a few.
+            files = -(-good.count() // records_per_file) or 1
+            ranges = landed.repartitionByRange(files, "league", "dt", "hour", "source_partition", "source_offset")
+            write_partitions(ranges, bronze_root, ("league", "dt", "hour", "delivery"), records_per_file, replace=begun_before)
+        finally:
+            once.unpersist()
+
+    return sinks.run(decoded.withColumns(raw).writeStream.foreachBatch(land), checkpoint, trigger)
 
 
 def publish_public(stream: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
