@@ -384,16 +384,19 @@ def error_headers(df: DataFrame, stage: str) -> Column:
     return F.concat(existing, error_context("error", stage))
 
 
+def mark_dead_letters(decoded: DataFrame, dlq_topic: str, stage: str) -> DataFrame:
+    """Add ``stage``, ``dlq_topic`` and ``dlq_headers`` (own headers and error context) to rows with an error; nulls to others."""
+    dead = F.col("error").isNotNull()
+    context = {"stage": F.lit(stage), "dlq_topic": F.lit(dlq_topic), "dlq_headers": error_headers(decoded, stage)}
+    return decoded.withColumns({name: F.when(dead, value) for name, value in context.items()})
+
+
 def split_dead_letters(decoded: DataFrame, dlq_topic: str, stage: str) -> tuple[DataFrame, DataFrame]:
     """Split decoded envelopes into (good, dead).
 
     Good rows (including tombstones) have no error.  Dead rows keep their raw
-    key and value and gain ``error``, ``stage`` and ``dlq_topic`` columns, and
-    the same context as headers.  Good plus dead equals the input; no row is in
-    both.
+    key and value and gain what ``mark_dead_letters`` adds.  Good plus dead equals
+    the input; no row is in both.
     """
     good = decoded.where(F.col("error").isNull())
-    dead = decoded.where(F.col("error").isNotNull()).withColumns(
-        {"stage": F.lit(stage), "dlq_topic": F.lit(dlq_topic), "dlq_headers": error_headers(decoded, stage)}
-    )
-    return good, dead
+    return good, mark_dead_letters(decoded, dlq_topic, stage).where(F.col("error").isNotNull())

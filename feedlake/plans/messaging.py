@@ -42,13 +42,15 @@ def decode_records(spark: SparkSession, root: str) -> DataFrame:
 def split_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Write good odds messages to the main sink and those that fail decoding, with error context, to the dead-letter sink.
 
-    Returns the dead letters as stored.
+    Both sinks are partitions of one table, so each message is decoded once and no stop can
+    leave one of them behind.  Returns the dead letters as stored.
     """
     work = run_dir(spark, "split-dead-letters")
-    good, dead = msg.split_dead_letters(decoded_updates(spark, root), PUBLIC_DLQ_TOPIC, "sanitize")
-    good.select(*ENVELOPE_SCHEMA.fieldNames()).write.parquet(f"{work}/main")
-    dead.write.parquet(f"{work}/dead-letters")
-    return spark.read.parquet(f"{work}/dead-letters").select("topic", "partition", "offset", "key", "value", "error", "stage", "dlq_topic")
+    marked = msg.mark_dead_letters(decoded_updates(spark, root), PUBLIC_DLQ_TOPIC, "sanitize")
+    stored = marked.select(*ENVELOPE_SCHEMA.fieldNames(), "error", "stage", "dlq_topic", "dlq_headers", F.when(F.col("error").isNull(), "main").otherwise("dead-letters").alias("sink"))
+    stored.write.partitionBy("sink").parquet(f"{work}/messages")
+    dead = spark.read.schema(stored.schema).parquet(f"{work}/messages").where(F.col("sink") == "dead-letters")
+    return dead.select("topic", "partition", "offset", "key", "value", "error", "stage", "dlq_topic")
 
 
 def key_by_game(spark: SparkSession, root: str) -> DataFrame:

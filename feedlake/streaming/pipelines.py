@@ -8,11 +8,13 @@ pass ``trigger={"processingTime": "60 seconds"}`` to run continuously.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.contract import (
@@ -199,41 +201,17 @@ def merge_into_silver(
 LINE = ["game_id", "player_id", "market"]
 
 
-def latest_price_state(stream: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the current price of every line in Spark's state store (update mode).
-
-    Each micro-batch emits the full current aggregate of the lines it touched;
-    they are written to that batch's folder, and the newest batch per line is
-    the current state (``read_latest_price_state``).
-    """
+def latest_price_state(stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the current price of every line in Spark's state store, for ``read_latest_price_state``."""
     good, _dead = internal_updates(stream)
     packed = F.struct("event_ts", "ingest_ts", "source_offset", "event_uid", "odds", "model_version")
-    state = good.groupBy(*LINE).agg(F.max(packed).alias("s"), F.count(F.lit(1)).alias("updates"))
-    out = state.select(
-        *LINE, F.col("s.event_uid").alias("event_uid"), F.col("s.event_ts").alias("event_ts"),
-        F.col("s.odds").alias("odds"), F.col("s.model_version").alias("model_version"), "updates",
-    )
-    writer = out.writeStream.outputMode("update").foreachBatch(sinks.batch_folders(state_root, lambda b, _i: b))
-    return sinks.run(writer, checkpoint, trigger)
-
-
-PRICE_STATE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("game_id", "player_id", "market", "event_uid")]
-    + [
-        T.StructField("event_ts", T.TimestampType()),
-        T.StructField("odds", T.DoubleType()),
-        T.StructField("model_version", T.StringType()),
-        T.StructField("updates", T.LongType()),
-    ]
-)
+    return sinks.keep_state(good.groupBy(*LINE).agg(F.max(packed), F.count(F.lit(1))), checkpoint, trigger)
 
 
-def read_latest_price_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current state: for every line, its row from the newest batch that touched it."""
-    rows = sinks.read_batch_folders(spark, state_root, PRICE_STATE_SCHEMA)
-    packed = F.struct(*[c for c in ("event_uid", "event_ts", "odds", "model_version", "updates")])
-    latest = rows.groupBy(*LINE).agg(F.max_by(packed, F.col(sinks.BATCH_COL)).alias("s"))
-    return latest.select(*LINE, *[F.col(f"s.{c}").alias(c) for c in ("event_uid", "event_ts", "odds", "model_version", "updates")])
+def read_latest_price_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current price of every line, with the number of its updates so far."""
+    latest = [F.col(f"value.max.{c}").alias(c) for c in ("event_uid", "event_ts", "odds", "model_version")]
+    return sinks.read_state(spark, checkpoint).select("key.*", *latest, F.col("value.count").alias("updates"))
 
 
 def windowed_partials(
@@ -258,32 +236,25 @@ def windowed_partials(
     return sinks.run(writer, checkpoint, trigger)
 
 
-def hourly_counts(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Updates per league in one-hour tumbling windows of event time.
+def hourly_counts(stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Updates per league in one-hour tumbling windows of event time, for ``read_hourly_counts``.
 
     No row is ever dropped as late: Spark keeps one small counter row per
-    (league, hour) in its state store and emits changed windows each micro-batch
-    (update mode).
+    (league, hour) in its state store.
     """
     good, _dead = internal_updates(stream)
     finite = F.when(~F.isnan("odds"), F.col("odds"))
-    counts = good.groupBy("league", F.window("event_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("updates"), F.min(finite).alias("min_odds"), F.max(finite).alias("max_odds")
-    )
-    out = counts.select(
-        "league", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "updates", "min_odds", "max_odds",
-    )
-    writer = out.writeStream.outputMode("update").foreachBatch(sinks.batch_folders(out_root, lambda b, _i: b))
-    return sinks.run(writer, checkpoint, trigger)
+    windows = good.groupBy("league", F.window("event_ts", "1 hour"))
+    return sinks.keep_state(windows.agg(F.count(F.lit(1)), F.min(finite), F.max(finite)), checkpoint, trigger)
 
 
-def read_latest_windows(spark: SparkSession, out_root: str, st: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest emitted row per key from an update-mode batch-folder sink."""
-    rows = sinks.read_batch_folders(spark, out_root, st)
-    rest = [f.name for f in st.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(sinks.BATCH_COL)).alias("s"))
-    return latest.select(*keys, *[F.col(f"s.{c}").alias(c) for c in rest])
+def read_hourly_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current counts of every league and hour."""
+    league, window = (F.col("key").getField(name) for name in ("league", "window"))
+    return sinks.read_state(spark, checkpoint).select(
+        league.alias("league"), window["start"].alias("window_start"), window["end"].alias("window_end"),
+        F.col("value.count").alias("updates"), F.col("value.min").alias("min_odds"), F.col("value.max").alias("max_odds"),
+    )
 
 
 def enrich_static(
@@ -388,3 +359,36 @@ def internal_envelopes(priced: DataFrame) -> DataFrame:
         "vendor_topic", "vendor_partition", "vendor_offset",
         "home_team_id", "away_team_id", "scheduled_start", "game_status", "team_city", "team_name", "roster_team_id",
     )
+
+
+class PriceModel(NamedTuple):
+    """Current prices by game, player and market, and the Column that prices an event joined with them."""
+
+    prices: DataFrame
+    price: Column
+
+
+def enrich_and_publish(
+    stream: DataFrame, games: DataFrame, teams: DataFrame, players: DataFrame, current_prices: Callable[[], PriceModel],
+    sink_root: str, checkpoint: str, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Vendor events to internal odds topics: enrich, price by the model of the moment, add headers, publish per league.
+
+    ``current_prices`` is called for every micro-batch, so a price that changes counts from the
+    next batch on.  Each batch is written to a folder of its own, which a replay replaces.
+    """
+
+    def publish(batch: DataFrame, _batch_id: int) -> DataFrame:
+        model = current_prices()
+        own = model.prices.withColumnsRenamed({c: f"priced_{c}" for c in LINE})
+        same_line = reduce(and_, [F.col(c).eqNullSafe(F.col(f"priced_{c}")) for c in LINE])
+        priced = batch.join(own, same_line, "left").drop(*[f"priced_{c}" for c in LINE])
+        return internal_envelopes(enrich_and_price(priced, games, teams, players, model.price))
+
+    writer = vendor_updates(stream).writeStream.foreachBatch(sinks.batch_folders(sink_root, publish, ("topic",)))
+    return sinks.run(writer, checkpoint, trigger)
+
+
+def read_published(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Everything that ``enrich_and_publish`` has written."""
+    return spark.read.option("basePath", sink_root).parquet(sink_root)
