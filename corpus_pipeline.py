@@ -32,11 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Of each group of near copies, one row stays: that with the smallest id, and among rows with this id, with the smallest hash.
 
     Rows that repeat an id are told apart by their other columns: a different text under the same id is judged by itself.
+    The rows that stay are chosen by ids and hashes; whole texts are looked up there without being sorted.
     """
     rows = docs.withColumn("row_hash", F.xxhash64(*docs.columns))
     groups = neardups.near_duplicates(rows.select(F.col("row_hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_hash"), "component_id").distinct()
-    first = rows.select("doc_id", "row_hash").distinct().join(groups, "row_hash").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash")).alias("first"))
-    return rows.join(first.select("first.row_hash"), "row_hash", "left_semi").dropDuplicates(["row_hash"]).select(docs.columns)
+    copies = rows.groupBy("row_hash").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    first = copies.join(groups, "row_hash").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_hash", "copies")).alias("first"))
+    stay = first.select("first.row_hash", "first.copies").checkpoint()
+    once, repeated = (rows.join(stay.where(which).select("row_hash").hint("shuffle_hash"), "row_hash", "left_semi") for which in ("copies = 1", "copies > 1"))
+    return once.union(repeated.dropDuplicates(["row_hash"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
