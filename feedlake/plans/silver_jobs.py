@@ -1,7 +1,7 @@
-"""Lake queries that start from a Silver table seeded with ``silver_prior``.
+"""Jobs that carry an existing Silver table on: merges, rebuilds, compaction and SQL access.
 
-Seeding writes the given ``silver_prior`` rows as a partitioned Silver table in
-a fresh work folder, so the library's curation code has a table to update.
+Each job first loads the stored ``silver_prior`` table, which an earlier run left, into a
+partitioned Silver table in a fresh work folder, and returns that table afterwards.
 """
 
 from __future__ import annotations
@@ -22,53 +22,61 @@ from feedlake.plans.sql_parts import (
 from feedlake.sources import lake, tables
 
 
-def seed_silver(spark: SparkSession, sf_dir: str, files_per_partition: int = 1) -> str:
-    root = curation.new_silver_root(spark)
-    prior = tables.silver_prior(spark, sf_dir).select(*SILVER_COLUMNS)
+def load_silver(spark: SparkSession, root: str, files_per_partition: int = 1) -> str:
+    """Load the stored Silver rows into a new partitioned table; returns its folder."""
+    silver = curation.new_silver_root(spark)
+    prior = tables.silver_prior(spark, root).select(*SILVER_COLUMNS)
     if files_per_partition > 1:
         prior = prior.repartition(files_per_partition)
-        prior.write.option("compression", "zstd").partitionBy("league", "dt").parquet(root)
+        prior.write.option("compression", "zstd").partitionBy("league", "dt").parquet(silver)
     else:
-        lake.write_table(prior, root)
-    return root
+        lake.write_table(prior, silver)
+    return silver
 
 
-def curate_hourly(spark: SparkSession, sf_dir: str, since: str = "hour-1", now: str = "2025-10-21T23:10:00Z") -> DataFrame:
-    silver = seed_silver(spark, sf_dir)
-    return curation.curate_hourly(spark, tables.bronze_updates(spark, sf_dir), silver, since, now)
+def curate_hourly(spark: SparkSession, root: str, since: str = "hour-1", now: str = "2025-10-21T23:10:00Z") -> DataFrame:
+    """Silver after one scheduled hourly run."""
+    silver = load_silver(spark, root)
+    return curation.curate_hourly(spark, tables.bronze_updates(spark, root), silver, since, now)
 
 
-def curate_day_rebuild(spark: SparkSession, sf_dir: str, since: str = "day-1", now: str = "2025-10-22T01:10:00Z") -> DataFrame:
-    silver = seed_silver(spark, sf_dir)
-    return curation.curate_day_rebuild(spark, tables.bronze_updates(spark, sf_dir), silver, since, now)
+def curate_day_rebuild(spark: SparkSession, root: str, since: str = "day-1", now: str = "2025-10-22T01:10:00Z") -> DataFrame:
+    """Silver after a day's partitions were curated anew."""
+    silver = load_silver(spark, root)
+    return curation.curate_day_rebuild(spark, tables.bronze_updates(spark, root), silver, since, now)
 
 
-def merge_latest_into_silver(spark: SparkSession, sf_dir: str, days: tuple[str, ...] = ("2025-10-13", "2025-10-14")) -> DataFrame:
-    silver = seed_silver(spark, sf_dir)
-    return curation.merge_landed_days(spark, tables.bronze_updates(spark, sf_dir), silver, days)
+def merge_latest_into_silver(spark: SparkSession, root: str, days: tuple[str, ...] = ("2025-10-13", "2025-10-14")) -> DataFrame:
+    """Silver after everything landed on two days was merged into it."""
+    silver = load_silver(spark, root)
+    return curation.merge_landed_days(spark, tables.bronze_updates(spark, root), silver, days)
 
 
-def curate_day_by_hours(spark: SparkSession, sf_dir: str, day: str = "2025-10-21") -> DataFrame:
-    silver = seed_silver(spark, sf_dir)
-    return curation.curate_day_by_hours(spark, tables.bronze_updates(spark, sf_dir), silver, day)
+def curate_day_by_hours(spark: SparkSession, root: str, day: str = "2025-10-21") -> DataFrame:
+    """Silver after the 24 hourly runs of a day."""
+    silver = load_silver(spark, root)
+    return curation.curate_day_by_hours(spark, tables.bronze_updates(spark, root), silver, day)
 
 
-def overwrite_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    silver = seed_silver(spark, sf_dir)
-    lake.overwrite_partitions(records.curate_frame(spark, sf_dir), silver)
+def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Silver after a day's curated rows replaced the partitions that they occupy."""
+    silver = load_silver(spark, root)
+    lake.overwrite_partitions(records.curate_frame(spark, root), silver)
     return lake.read_silver(spark, silver)
 
 
-def compact_partitions(spark: SparkSession, sf_dir: str, max_tasks: int | None = None) -> DataFrame:
-    silver = seed_silver(spark, sf_dir, files_per_partition=4)
+def compact_partitions(spark: SparkSession, root: str, max_tasks: int | None = None) -> DataFrame:
+    """Silver after its small files were joined to large ones."""
+    silver = load_silver(spark, root, files_per_partition=4)
     staging = curation.new_silver_root(spark, "compact-staging")
     return lake.compact_table(spark, silver, staging, max_tasks=max_tasks)
 
 
-def register_silver_table(spark: SparkSession, sf_dir: str, name: str = "odds_silver") -> DataFrame:
+def register_silver_table(spark: SparkSession, root: str, name: str = "odds_silver") -> DataFrame:
+    """A summary by partition, from a query on Silver as a SQL table."""
     from feedlake.plans.analyst import silver_partition_summary
 
-    silver = seed_silver(spark, sf_dir)
+    silver = load_silver(spark, root)
     lake.register_table(spark, name, silver)
     return silver_partition_summary(spark, name)
 
@@ -112,16 +120,15 @@ REGISTER_SILVER_TABLE_SQL = """SELECT league, dt, count(*) AS rows, count(DISTIN
 FROM silver_prior GROUP BY league, dt"""
 
 
-
-
-def stream_merge_latest(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_merge_latest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Silver after the stream of internal updates was merged into it."""
     from feedlake.session import run_dir
     from feedlake.streaming.pipelines import merge_into_silver
     from feedlake.streaming.sources import table_stream
 
-    silver = seed_silver(spark, sf_dir)
+    silver = load_silver(spark, root)
     work = run_dir(spark, "stream-merge")
-    merge_into_silver(spark, table_stream(spark, sf_dir, "odds_messages", max_files_per_trigger), silver, f"{work}/checkpoint")
+    merge_into_silver(spark, table_stream(spark, root, "odds_messages", max_files_per_trigger), silver, f"{work}/checkpoint")
     return lake.read_silver(spark, silver)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import curation, markets, messaging, records, reports, settlements, timelines
+from feedlake.plans import curation, markets, messaging, records, reports, settlements, silver_jobs, timelines
 from oracle import assert_same
 
 CASES = [
@@ -23,6 +23,13 @@ CASES = [
     (records.curate_frame, records.CURATE_FRAME_SQL),
     (curation.scan_window_job, curation.SCAN_WINDOW_SQL),
     (curation.backfill_silver_full, curation.BACKFILL_SILVER_FULL_SQL),
+    (silver_jobs.curate_hourly, silver_jobs.CURATE_HOURLY_SQL),
+    (silver_jobs.curate_day_rebuild, silver_jobs.CURATE_DAY_REBUILD_SQL),
+    (silver_jobs.merge_latest_into_silver, silver_jobs.MERGE_LATEST_INTO_SILVER_SQL),
+    (silver_jobs.overwrite_partitions, silver_jobs.OVERWRITE_PARTITIONS_SQL),
+    (silver_jobs.compact_partitions, silver_jobs.COMPACT_PARTITIONS_SQL),
+    (silver_jobs.register_silver_table, silver_jobs.REGISTER_SILVER_TABLE_SQL),
+    (silver_jobs.stream_merge_latest, silver_jobs.STREAM_MERGE_LATEST_SQL),
     (messaging.decode_records, messaging.DECODE_RECORDS_SQL),
     (messaging.split_dead_letters, messaging.SPLIT_DEAD_LETTERS_SQL),
     (messaging.key_by_game, messaging.KEY_BY_GAME_SQL),
