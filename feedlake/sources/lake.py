@@ -20,6 +20,8 @@ from feedlake.sources import fs
 from feedlake.sources.windows import days_overlapping, resolve_window
 
 COMPRESSION = "zstd"
+#: Size that compaction aims at for a file.
+FILE_BYTES = 256 << 20
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType, columns: Sequence[str]) -> DataFrame:
@@ -153,6 +155,14 @@ def compact(df: DataFrame, partition_by: Sequence[str] = SILVER_PARTITIONS, max_
     return df.repartition(*cols)
 
 
+def scattered_folders(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> list[str]:
+    """The partition folders with more files than their bytes need, from names and sizes alone."""
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(root)
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    folders = stored.groupBy(folder).agg(F.count(F.lit(1)).alias("files"), F.ceil(F.sum("length") / file_bytes).alias("needed"))
+    return [r.folder for r in folders.where("files > needed").collect()]
+
+
 def compact_table(
     spark: SparkSession,
     root: str,
@@ -161,20 +171,22 @@ def compact_table(
     partition_by: Sequence[str] = SILVER_PARTITIONS,
     max_tasks: int | None = None,
     max_records_per_file: int | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Rewrite a partitioned table with few, large files and exactly the same rows.
 
-    The compacted copy is written to ``staging_root`` (a new folder) first,
-    then swapped in partition by partition with dynamic overwrite, so a failure
-    mid-way leaves every partition readable.
+    Only partitions with more files than their bytes need are read and rewritten; a table that
+    is compact stays untouched. The compacted copy is written to ``staging_root`` (a new folder)
+    first, then swapped in partition by partition with dynamic overwrite, so a failure mid-way
+    leaves every partition readable.
     """
     columns = [f.name for f in schema.fields]
-    current = read_partitioned(spark, root, schema, columns)
-    _writer(compact(current, partition_by, max_tasks), partition_by, max_records_per_file).parquet(staging_root)
-    staged = read_partitioned(spark, staging_root, schema, columns)
-    _writer(compact(staged, partition_by, max_tasks), partition_by, max_records_per_file).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(root)
+    folders = scattered_folders(spark, root, file_bytes) if fs.exists(spark, root) else []
+    if folders:
+        scattered = spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*columns)
+        _writer(compact(scattered, partition_by, max_tasks), partition_by, max_records_per_file).parquet(staging_root)
+        staged = read_partitioned(spark, staging_root, schema, columns)
+        write_partitions(compact(staged, partition_by, max_tasks), root, partition_by, max_records_per_file)
     return read_partitioned(spark, root, schema, columns)
 
 
@@ -188,10 +200,13 @@ def register_table(
     """Make a partitioned Parquet folder queryable in place as the SQL table ``name``.
 
     The schema is declared, not detected.  Call ``refresh_table`` after writes
-    that add partitions, so that they become visible.
+    that add partitions, so that they become visible.  An earlier table of that name is
+    replaced if it, too, only names a folder.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_by)
+    if spark.catalog.tableExists(name) and not spark.catalog.getTable(name).tableType == "EXTERNAL":
+        raise ValueError(f"{name} is a table that owns its files; replacing it would delete them")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{root}'")
     refresh_table(spark, name)

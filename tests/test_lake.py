@@ -163,3 +163,26 @@ def test_merge_moves_a_key_out_of_any_partition(spark, scratch):
     for day, league in enumerate([None, "nba:cup", "nba", None], start=1):
         rows = curation.merge_latest(spark, batch(league, day), root).collect()
         assert [(r.league, r.odds) for r in rows] == [(league, 100.0 + day)]
+
+
+def test_compaction_leaves_compact_partitions_alone(spark, scratch):
+    rows = spark.range(40).selectExpr("id", "concat('l ', id % 2, '%') AS league", "concat('d', id % 4) AS dt")
+    root, columns = f"{scratch}/t", ["league", "dt"]
+    rows.repartition(1).write.partitionBy(*columns).parquet(root)
+    rows.where("id % 4 = 1").repartition(3, "id").write.partitionBy(*columns).mode("append").parquet(root)
+    files = lambda: {r[0] for r in spark.read.parquet(root).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    after = lake.compact_table(spark, root, f"{scratch}/s1", rows.schema, columns)
+    assert sorted(r.id for r in after.collect()) == sorted([*range(40), *range(1, 40, 4)])
+    assert len(files()) == 4 and len(files() & before) == 3
+    compacted = files()
+    lake.compact_table(spark, root, f"{scratch}/s2", rows.schema, columns)
+    assert files() == compacted
+
+
+def test_registering_keeps_tables_that_own_their_files(spark, scratch):
+    spark.range(3).write.mode("overwrite").saveAsTable("owned_rows")
+    with pytest.raises(ValueError, match="owns its files"):
+        lake.register_table(spark, "owned_rows", scratch)
+    assert spark.table("owned_rows").count() == 3
+    spark.sql("DROP TABLE owned_rows")
