@@ -48,6 +48,10 @@ ASIDE_WORDS = frozenset(
     "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related reply replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Classes and roles of adverts and reader comments, which belong to no article even where it encloses them.
+FOREIGN_NAMES = frozenset("ad ads advert advertisement adverts comment comments disqus promo replies reply sponsor sponsored".split())
+#: Share of a page's text that is left at least when foreign elements go. A page without an `article` that is made of comments keeps them.
+LEAST_OWN_SHARE = 0.05
 #: Elements that can hold an article.
 CONTAINERS = frozenset("article body center div main section table tbody td tr".split())
 #: Elements whose class, id or role says nothing about what they hold.
@@ -61,15 +65,20 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\s(?:hidden(?:[\s=/]|$)|style\s*=\s*(?:"[^"]*?display\s*:\s*none|'[^']*?display\s*:\s*none))""", re.IGNORECASE)
 
 
 class Hint(NamedTuple):
-    """An element that is likely no part of an article, and whether only a word in its class, id or role says so."""
+    """An element that is likely no part of an article, and whether only a word in its class, id or role says so.
+
+    It is `foreign` if a whole class names it an advert or a comment.
+    """
 
     path: str
     by_word: bool
+    foreign: bool = False
 
 
 class Block(NamedTuple):
@@ -138,7 +147,8 @@ def read_page(html: str) -> Page:
             if name in FORMS or (markup[4] and _HIDDEN.search(markup[4])):
                 hints += (Hint(path, False),)
             elif named and name not in UNHINTED and not ASIDE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(named)):
-                hints += (Hint(path, True),)
+                classes = " ".join("".join(x) for x in _CLASSES.findall(markup[4])).lower().split()
+                hints += (Hint(path, True, not FOREIGN_NAMES.isdisjoint(classes)),)
             open_elements.append((name, path, aside or name in ASIDE, hints))
     line.append(html[at:])
     end_block()
@@ -226,9 +236,11 @@ def _describe_template(slot_share: float):
 def _main_text(html: str, slot: str, asides: list[str], texts: list[int]) -> str:
     """A page's text without its host's template texts and without hinted elements that hold a small part of it.
 
-    Within the slot of an article, a word in a class, id or role counts only for elements of the template.
+    Within the slot of an article, a word in a class, id or role counts only for elements of the template,
+    unless a whole class names an advert or comments. Those go whatever their size.
     """
-    blocks = read_page(html).blocks
+    page = read_page(html)
+    blocks = page.blocks
     if texts:
         template = set(texts)
         blocks = [b for b, mark in zip(blocks, _text_marks(blocks)) if mark not in template]
@@ -237,9 +249,14 @@ def _main_text(html: str, slot: str, asides: list[str], texts: list[int]) -> str
         for hint in block.hints:
             held[hint.path] += len(block.text)
     total = sum(len(b.text) for b in blocks)
+    own = sum(len(b.text) for b in blocks if not any(h.foreign for h in b.hints))
     article = re.split("[.:]", slot.rpartition("/")[2])[0] not in ("", "html", "body")
+    enclosed = any(re.split("[.:]", p.rpartition("/")[2])[0] == "article" for p in page.paths)
+    enough = own > 0 if enclosed else own >= LEAST_OWN_SHARE * total
 
     def goes(hint: Hint) -> bool:
+        if hint.foreign:
+            return enough
         if _encloses(hint.path, slot):
             return False
         return hint.path in asides or (not (hint.by_word and article and _encloses(slot, hint.path)) and 2 * held[hint.path] < total)

@@ -49,6 +49,19 @@ def test_main_text_survives_names_that_hint_at_asides(spark):
     assert texts == [f"Title {i} Page {i} has a long enough story to tell." + " Related work On policy." * (i == 2) for i in range(6)]
 
 
+def test_main_text_without_comments_and_adverts_on_any_host(spark):
+    """Made-up pages, each alone on its host."""
+    long = "words " * 200
+    pages = [
+        ("<article><p>Story one.</p><div class='promo big'>Buy!</div><p>Its end.</p><div class='comments'><p>" + long + "</p></div></article>", "Story one. Its end."),
+        ("<body><article><p>Short.</p></article><div class='advert'>" + long + "</div></body>", "Short."),
+        ("<article><p>On policy.</p><section id='comments-on-tax'><p>Tax.</p></section></article>", "On policy. Tax."),
+        ("<body><div class='comment'><p>First post.</p></div><div class='comment'><p>Second post.</p></div></body>", "First post. Second post."),
+    ]
+    frame = spark.createDataFrame([(i, f"https://host{i}.example/a", html) for i, (html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in maintext.extract_main_text(frame).orderBy("page_id").collect()] == [text for _, text in pages]
+
+
 def test_main_text_without_repeated_notices(spark):
     page = "<html><body><div><p>Story {0} begins here.</p><p>Read all our stories for free today.</p><div>Join us</div><p>Story {0} ends.</p></div></body></html>"
     assert _main_texts(spark, [page.format(i) for i in range(6)]) == [f"Story {i} begins here. Story {i} ends." for i in range(6)]
