@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.odds import market_pair, market_side
@@ -53,6 +53,71 @@ def contradicting_sides(settlements: DataFrame) -> DataFrame:
     return pairs.where(~F.coalesce(sound, F.lit(False))).withColumn("problem", problem)
 
 
+def final_settlements(settlements: DataFrame) -> DataFrame:
+    """The settlement that counts for each line: the one settled last, then that with the greatest id."""
+    last = F.max(F.struct("settled_at", "settlement_id", "result")).alias("last")
+    return settlements.groupBy("game_id", "player_id", "market").agg(last).select("game_id", "player_id", "market", "last.result")
+
+
+#: What a group of lines adds up to, in SQL: lines, wins, probabilities, and squared probabilities.
+_SUMS = {"n": "count(1)", "won": "sum(y)", "p": "sum(p)", "pp": "sum(p * p)"}
+
+
+def _pairs_of_kinds(groups: DataFrame, within: list[str]) -> DataFrame:
+    """All pairs of lines within each group, added up by the kinds of both lines.
+
+    ``groups`` has one row of sums for each group and kind. The pairs of two kinds follow
+    from the products of their sums, so no pair of lines is ever formed.
+    """
+    kinds = groups.groupBy(*within).agg(F.collect_list(F.struct("kind", *_SUMS)).alias("kinds"))
+    one = kinds.select(*within, "kinds", F.explode("kinds").alias("a"))
+    both = one.select(*within, "a", F.explode(F.filter("kinds", lambda b: b["kind"] >= F.col("a.kind"))).alias("b"))
+
+    def total(name: str, squares: str) -> Column:
+        product = F.col(f"a.{name}") * F.col(f"b.{name}")
+        return F.when(F.col("a.kind") == F.col("b.kind"), (product - F.col(f"a.{squares}")) / 2).otherwise(product)
+
+    return both.select(
+        *within, F.col("a.kind").alias("kind_1"), F.col("b.kind").alias("kind_2"),
+        total("n", "n").alias("pairs"), total("won", "won").alias("both_won"), total("p", "pp").alias("expected"),
+    )
+
+
+def combined_bets(settled: DataFrame, games: DataFrame) -> DataFrame:
+    """How often two lines of a game both won, against what their prices promise, by league and kinds of market.
+
+    ``settled`` has one row for each line with its closing probability ``p`` and outcome ``y``.
+    The kind is the market without its threshold. The two sides of one market are no pair.
+    Pairs of a player's own lines stand apart from all others.
+    """
+    sums = [F.expr(total).alias(name) for name, total in _SUMS.items()]
+    lines = settled.withColumns({"kind": F.regexp_replace("market", r"_[0-9]+_[0-9]+\z", ""), "market_pair": market_pair("market")})
+    by_player = lines.groupBy("game_id", "player_id", "kind").agg(*sums)
+    by_game = by_player.groupBy("game_id", "kind").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    by_market = lines.where(F.col("market_pair").isNotNull()).groupBy("game_id", "player_id", "market_pair", "kind").agg(*sums)
+    anyone, own, sides = (
+        _pairs_of_kinds(by_game, ["game_id"]),
+        _pairs_of_kinds(by_player.where(F.col("player_id").isNotNull()), ["game_id", "player_id"]),
+        _pairs_of_kinds(by_market, ["game_id", "player_id", "market_pair"]),
+    )
+    counted = ["pairs", "both_won", "expected"]
+
+    def part(pairs: DataFrame, same_player: Column, sign: int) -> DataFrame:
+        return pairs.select("game_id", "kind_1", "kind_2", same_player.alias("same_player"), *[(F.col(c) * sign).alias(c) for c in counted])
+
+    parts = part(anyone, F.lit(False), 1).union(part(own, F.lit(False), -1)).union(part(own, F.lit(True), 1))
+    parts = parts.union(part(sides, F.col("player_id").isNotNull(), -1))
+    # What is taken away is settled within each game, where sums are small and rounding does no harm.
+    per_game = parts.groupBy("game_id", "kind_1", "kind_2", "same_player").agg(*[F.sum(c).alias(c) for c in counted]).where("pairs > 0")
+    leagues = games.select("game_id", F.lower("league").alias("league")).distinct()
+    by = ["league", "kind_1", "kind_2", "same_player"]
+    totals = per_game.join(leagues, "game_id").groupBy(*by).agg(*[F.sum(c).alias(c) for c in counted])
+    return totals.select(
+        *by, F.col("pairs").cast("long").alias("pairs"), (F.col("both_won") / F.col("pairs")).alias("both_won"),
+        (F.col("expected") / F.col("pairs")).alias("expected"), (F.col("both_won") / F.col("expected")).alias("lift"),
+    )
+
+
 def fit_calibration(settled: DataFrame) -> IsotonicRegressionModel:
     """The non-decreasing function of ``p`` closest to the outcomes ``y`` in squared error.
 

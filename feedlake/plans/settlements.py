@@ -30,6 +30,13 @@ def price_calibration_map(spark: SparkSession, root: str) -> DataFrame:
     return st.calibration_map(settled, model)
 
 
+def combined_bet_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How much more often two lines of a game win together than their closing prices suggest."""
+    games = tables.games(spark, root)
+    settled = mk.settled_closes(curated_updates(spark, root), games, st.final_settlements(tables.settlements(spark, root)))
+    return st.combined_bets(settled, games)
+
+
 SETTLEMENT_LATENCY_REPORT_SQL = """WITH l AS (SELECT lower(g.league) AS league, s.game_id,
     (epoch_us(s.settled_at) - epoch_us(g.scheduled_start)) / 1000000.0 AS latency
   FROM settlements s LEFT JOIN games g ON g.game_id = s.game_id),
@@ -57,3 +64,16 @@ least_runs AS (SELECT a, b, min(mean) OVER (PARTITION BY a ORDER BY b DESC) AS m
 f AS (SELECT b AS i, max(mean) AS p_fair FROM least_runs GROUP BY b)
 SELECT s.odds, count(*) AS lines, s.p, avg(CAST(s.y AS DOUBLE)) AS win_rate, f.p_fair
 FROM s JOIN d ON d.p = s.p JOIN f ON f.i = d.i GROUP BY s.odds, s.p, f.p_fair"""
+
+
+_FINAL = """(SELECT * FROM settlements QUALIFY row_number() OVER (PARTITION BY game_id, player_id, market ORDER BY settled_at DESC, settlement_id DESC) = 1)"""
+
+# Every pair of lines, one by one.
+COMBINED_BET_CORRELATION_SQL = f"""{markets._SETTLED.replace("JOIN settlements st", f"JOIN {_FINAL} st")},
+l AS (SELECT game_id, player_id, market, p, y, regexp_replace(market, '_[0-9]+_[0-9]+$', '') AS kind, {markets._PAIR} AS market_pair FROM s),
+r AS (SELECT game_id, least(a.kind, b.kind) AS kind_1, greatest(a.kind, b.kind) AS kind_2, coalesce(a.player_id = b.player_id, false) AS same_player,
+    a.y * b.y AS won, a.p * b.p AS p FROM l a JOIN l b USING (game_id)
+  WHERE (a.market, coalesce(a.player_id, '')) < (b.market, coalesce(b.player_id, ''))
+    AND NOT coalesce(a.player_id IS NOT DISTINCT FROM b.player_id AND a.market_pair = b.market_pair, false))
+SELECT lower(g.league) AS league, kind_1, kind_2, same_player, count(*) AS pairs, avg(won) AS both_won, avg(p) AS expected, avg(won) / avg(p) AS lift
+FROM r JOIN games g USING (game_id) GROUP BY ALL"""

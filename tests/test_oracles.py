@@ -71,6 +71,9 @@ CASES = [
     (settlements.price_calibration_map, settlements.PRICE_CALIBRATION_MAP_SQL),
     (timelines.price_history_intervals, timelines.PRICE_HISTORY_INTERVALS_SQL),
     (timelines.event_price_impact, timelines.EVENT_PRICE_IMPACT_SQL),
+    (timelines.arbitrage_windows, timelines.ARBITRAGE_WINDOWS_SQL),
+    (timelines.hourly_price_bars, timelines.HOURLY_PRICE_BARS_SQL),
+    (settlements.combined_bet_correlation, settlements.COMBINED_BET_CORRELATION_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in CASES]
