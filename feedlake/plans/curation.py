@@ -34,7 +34,7 @@ from feedlake.sources.keys import SilverKeys
 from feedlake.sources.windows import days_overlapping, resolve_window, to_utc
 
 
-def _with_dt(df: DataFrame) -> DataFrame:
+def with_dt(df: DataFrame) -> DataFrame:
     return nz.add_time_partitions(df).select(*SILVER_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def merge_latest(
     # The batch is read three times; keep it rather than recompute it.  It
     # derives only from inputs this merge never writes, so a lost block is
     # simply recomputed.
-    staged_batch = _with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).persist()
+    staged_batch = with_dt(lt.keep_latest(batch.select(*SILVER_COLUMNS[:-1]), keys, order_by)).persist()
     try:
         return _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by)
     finally:
@@ -93,22 +93,31 @@ def _merge_staged(spark, staged_batch, silver_root, keys, order_by, partition_by
     if not touched_parts:
         return silver
 
-    touched_only = partition_predicate(partition_by, touched_parts)
-    current = silver.where(touched_only)
-    folders = lake.partition_folders(spark, silver_root, SILVER_SCHEMA, partition_by, touched_only)
-    # Reliably checkpointed: the overwrite below replaces the very partitions
-    # this result was computed from, so it must never be recomputed from them.
-    merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by).select(*SILVER_COLUMNS).checkpoint()
-
+    current = silver.where(partition_predicate(partition_by, touched_parts))
+    merged = lt.keep_latest(current.unionByName(staged_batch), keys, order_by)
     known.add(staged_batch)
-    lake.overwrite_partitions(merged, silver_root, partition_by)
-    kept = {tuple(r) for r in merged.select(*partition_by).distinct().collect()}
-    emptied = [folder for part, folder in folders.items() if part not in kept]
-    lake.clear_folders(spark, emptied, merged.drop(*partition_by).schema)
+    replace_partitions(spark, silver_root, merged, touched_parts, partition_by)
     known.settle()
     return lake.read_silver(spark, silver_root)
 
 
+def replace_partitions(
+    spark: SparkSession, silver_root: str, rows: DataFrame, parts: Sequence[tuple], partition_by: Sequence[str] = SILVER_PARTITIONS
+) -> None:
+    """Let ``rows`` take the place of everything in the listed partitions of Silver; those left without rows are emptied.
+
+    ``rows`` may be computed from these very partitions: they are reliably checkpointed
+    first, so that they are never computed again from what the overwrite leaves.
+    """
+    ensure_checkpoint_dir(spark)
+    folders = lake.partition_folders(spark, silver_root, SILVER_SCHEMA, partition_by, partition_predicate(partition_by, parts))
+    rows = rows.select(*SILVER_COLUMNS).checkpoint()
+    lake.overwrite_partitions(rows, silver_root, partition_by)
+    kept = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    emptied = [folder for part, folder in folders.items() if part not in kept]
+    lake.clear_folders(spark, emptied, rows.drop(*partition_by).schema)
+
+
 _SEP = "\u0001"
 _NULL = "\u0000"
 
@@ -143,7 +152,7 @@ def merge_landed_days(spark: SparkSession, bronze: DataFrame, silver_root: str,
 def curate_window(bronze: DataFrame, start, end) -> DataFrame:
     """Normalize scanned rows, keep the latest per uid, clamp to ``[start, end)``, add dt."""
     winners = lt.keep_latest_by_uid(nz.normalize(bronze))
-    return _with_dt(nz.clamp_window(winners, ts_literal(start), ts_literal(end)))
+    return with_dt(nz.clamp_window(winners, ts_literal(start), ts_literal(end)))
 
 
 def curate_hourly(spark: SparkSession, bronze: DataFrame, silver_root: str, since: str = "hour-1", now=None) -> DataFrame:
@@ -186,7 +195,7 @@ def curate_day_rebuild(spark: SparkSession, bronze: DataFrame, silver_root: str,
 
 def backfill_silver(spark: SparkSession, bronze: DataFrame, legacy: DataFrame, silver_root: str) -> DataFrame:
     """Rebuild all of Silver from both landing schemas, latest revision per uid, no clamp."""
-    rows = _with_dt(lt.keep_latest_by_uid(nz.conform_versions(bronze, legacy)))
+    rows = with_dt(lt.keep_latest_by_uid(nz.conform_versions(bronze, legacy)))
     lake.write_table(rows, silver_root)
     return lake.read_silver(spark, silver_root)
 

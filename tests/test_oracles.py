@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedlake.plans import curation, markets, messaging, records, reports, settlements, silver_jobs, timelines
+from feedlake.plans import curation, markets, messaging, records, reports, settlements, silver_changes, silver_jobs, timelines
 from oracle import assert_same
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     (silver_jobs.compact_partitions, silver_jobs.COMPACT_PARTITIONS_SQL),
     (silver_jobs.register_silver_table, silver_jobs.REGISTER_SILVER_TABLE_SQL),
     (silver_jobs.stream_merge_latest, silver_jobs.STREAM_MERGE_LATEST_SQL),
+    (silver_changes.silver_change_feed, silver_changes.SILVER_CHANGE_FEED_SQL),
+    (silver_changes.withdraw_model_version, silver_changes.WITHDRAW_MODEL_VERSION_SQL),
     (messaging.decode_records, messaging.DECODE_RECORDS_SQL),
     (messaging.split_dead_letters, messaging.SPLIT_DEAD_LETTERS_SQL),
     (messaging.key_by_game, messaging.KEY_BY_GAME_SQL),

@@ -26,7 +26,7 @@ def test_merges_find_keys_that_others_wrote(spark, scratch):
     root = f"{scratch}/silver"
     curation.merge_latest(spark, _rows(spark, [("a", 1), ("b", 2)]), root)
     # Written past the key table: a key of its own, and one that moves to another day.
-    lake.overwrite_partitions(curation._with_dt(_rows(spark, [("c", 3), ("d", 3)])), root)
+    lake.overwrite_partitions(curation.with_dt(_rows(spark, [("c", 3), ("d", 3)])), root)
     after = curation.merge_latest(spark, _rows(spark, [("c", 4), ("a", 5)]), root)
     assert _silver(after) == [("a", "2025-10-05"), ("b", "2025-10-02"), ("c", "2025-10-04"), ("d", "2025-10-03")]
 
@@ -44,7 +44,7 @@ def test_a_merge_that_failed_is_made_up_for(spark, scratch, monkeypatch):
 
 def test_only_the_batch_is_shuffled_and_only_its_partitions_are_written(spark, scratch):
     root = f"{scratch}/silver"
-    lake.write_table(curation._with_dt(_rows(spark, [(f"u{i}", 1 + i % 20) for i in range(400)])), root)
+    lake.write_table(curation.with_dt(_rows(spark, [(f"u{i}", 1 + i % 20) for i in range(400)])), root)
     keys = SilverKeys(spark, root)
     keys.catch_up()
     batch = _rows(spark, [("u1", 2), ("u2", 3)])
