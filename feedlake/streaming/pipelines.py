@@ -257,6 +257,46 @@ def read_hourly_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
+#: How soon a new price should follow a vendor event.
+ANSWER_MICROS = 5_000_000
+_WATCHED = "source_topic string, source_partition int, source_offset long, arrived_at timestamp, league string, game_id string, event_type string"
+
+
+def watch_prices(events: DataFrame, prices: DataFrame, events_root: str, checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Follow vendor events and prices, for ``read_unpriced``.
+
+    Good events are stored. Of the prices, Spark's state store keeps the first and last time in each
+    slot of ``ANSWER_MICROS`` for every game, which is all it takes to tell whether one came in time.
+    """
+    decoded = msg.decode_records(msg.select_topics(events, msg.VENDOR_TOPIC_PATTERN), msg.VENDOR_FIELDS, msg.VENDOR_REQUIRED)
+    good = decoded.where(F.col("error").isNull() & ~F.col("tombstone")).select(
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.col("timestamp").alias("arrived_at"), F.lower("payload.league").alias("league"), "payload.game_id", "payload.event_type",
+    )
+    stored = sinks.run(good.writeStream.format("parquet").option("path", events_root), f"{checkpoint}/events", trigger)
+    updates, _dead = internal_updates(prices)
+    timed = updates.select("game_id", F.unix_micros("timestamp").alias("at")).withColumn("slot", F.floor(F.col("at") / ANSWER_MICROS))
+    slots = timed.groupBy("game_id", "slot").agg(F.min("at"), F.max("at"))
+    return stored, sinks.keep_state(slots, f"{checkpoint}/prices", trigger)
+
+
+def read_unpriced(spark: SparkSession, events_root: str, checkpoint: str) -> DataFrame:
+    """The events so far that no price of their game answered within ``ANSWER_MICROS``, each once.
+
+    An answer lies in the event's own slot, not before it, or in the next one, not too late. So each event
+    is looked up twice by game and slot, however many prices a game has.
+    """
+    position = ["source_topic", "source_partition", "source_offset"]
+    events = spark.read.schema(_WATCHED).parquet(events_root).dropDuplicates(position).withColumn("at", F.unix_micros("arrived_at"))
+    prices = sinks.read_state(spark, f"{checkpoint}/prices").select("key.*", F.col("value.min").alias("first_at"), F.col("value.max").alias("last_at"))
+    slot = F.floor(F.col("at") / ANSWER_MICROS)
+    own = prices.select("game_id", "slot", "last_at")
+    following = prices.select("game_id", (F.col("slot") - 1).alias("slot"), "first_at")
+    looked_up = events.withColumn("slot", slot).join(own, ["game_id", "slot"], "left").join(following, ["game_id", "slot"], "left")
+    answered = (F.col("last_at") >= F.col("at")) | (F.col("first_at") <= F.col("at") + ANSWER_MICROS)
+    return looked_up.where(~F.coalesce(answered, F.lit(False))).select(*position, "arrived_at", "league", "game_id", "event_type")
+
+
 def enrich_static(
     stream: DataFrame, games: DataFrame, sink_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
