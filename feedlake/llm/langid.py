@@ -29,6 +29,7 @@ SWITCH_PENALTY = 8.0
 SCRIPT_SHARE = 0.001
 
 _BUCKETS = 1 << 16
+_HASHES = 1 << 62
 _CHUNK_CHARS = 2_000_000
 
 #: First code point of each range of scripts, and the script: 1 Latin, 2 Greek, 3 Cyrillic, 4 Armenian,
@@ -112,6 +113,11 @@ def _add(group: pa.Table) -> pa.Table:
     return pa.table({"lang": group["lang"][:1], "slice": group["slice"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
+def _hash_limit(texts: int, sample_texts: int) -> int:
+    """Below which hash a text belongs to the sample, so that about `sample_texts` of `texts` do."""
+    return _HASHES * sample_texts // texts
+
+
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Learn from `text` and non-null `lang` of about `sample_texts` rows for each language, spread evenly by a hash of `doc_id`.
 
@@ -121,10 +127,10 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
     labelled = labelled.where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
-    limits = [F.lit(x) for r in sizes if r["count"] > sample_texts for x in (r["lang"], int(sample_texts / r["count"] * 1_000_000))]
+    limits = [F.lit(x) for r in sizes if r["count"] > sample_texts for x in (r["lang"], _hash_limit(r["count"], sample_texts))]
     if limits:
-        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(1_000_000))
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit)
+        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(_HASHES))
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(_HASHES)) < limit)
     sample = labelled.select("text", "lang")
     schema = "lang string, slice int, counts binary"
     counts = np.zeros((len(languages), _BUCKETS + _SCRIPTS))
@@ -160,8 +166,8 @@ def _label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.n
     longest = int(counts[0]) if len(counts) else 0
     running = np.searchsorted(-counts, -np.arange(longest), "left")
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
-    came = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.min_scalar_type(scores.shape[1]))
+    came = np.empty(scores.shape, own.dtype)
     for step, n in enumerate(running.tolist()):
         at, before = first[:n] + step, best[:n]
         top = before.argmax(1)
