@@ -110,6 +110,28 @@ def test_links_equal_brute_force_in_many_cells(spark, monkeypatch):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(500, 505))
 
 
+def test_only_vectors_with_possible_partners_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(veclinks, "BLOCK_VECTORS", 50)
+    pick = np.random.default_rng(4)
+    base = pick.standard_normal((3000, 64))
+    base[2000:2100] = base[:100] + pick.standard_normal((100, 64)) * 0.2
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "id long, vector array<double>")
+    assert veclinks._gathered(veclinks._met(table, 0.95)).count() < len(base)
+    rows = {r.id: r for r in veclinks.link_vectors(table, "id", "vector").collect()}
+    assert len(rows) == 3000 and {i for i, r in rows.items() if r.n_links == 1} == {*range(100), *range(2000, 2100)}
+    assert all(rows[2000 + i].component_id == i for i in range(100))
+
+
+def test_links_of_vectors_of_few_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(veclinks, "BLOCK_VECTORS", 100)
+    for width in (2, 3):
+        base = np.random.default_rng(width).standard_normal((250, width))
+        unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "id long, vector array<double>")
+        found = {r.id: r.n_links for r in veclinks.link_vectors(table, "id", "vector").collect()}
+        assert [found[i] for i in range(250)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+
+
 def test_nearest_reach_the_true_ones(spark):
     base, table = _vectors(spark)
     found = neighbours.nearest(table, table.where("id % 10 = 0"), "id", "v", k=5).collect()
